@@ -176,7 +176,7 @@ def booking_probability(silver: DataFrame, key: str = "review_id", seed: int = S
     prob = vector_to_array("probability")[1]
     preds = scored.select(*keep, prob.alias("probability"),
                           F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    acc = accuracy(preds, "reserved")
+    acc = accuracy(preds.select("reserved", "prediction"), "reserved")
     train.unpersist()
     log.info("booking hold-out accuracy %.6f", acc)
     return ModelRun(preds, {"class_counts": counts, "accuracy": acc})

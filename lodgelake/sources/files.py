@@ -109,3 +109,82 @@ def read_date_range(spark: SparkSession, path: str, first: dt.date | str, last:
 def target_file_count(bytes_in: int, target_bytes: int) -> int:
     """Number of files of about ``target_bytes`` for ``bytes_in`` bytes."""
     return max(1, math.ceil(bytes_in / max(1, target_bytes)))
+
+
+def global_positions(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
+    """``df`` with a 0-based ``name`` column numbering rows in ``order_by`` order.
+
+    The rows are range-partitioned and sorted, numbered within each partition, and the
+    partition offsets (one row per partition) are summed and broadcast back.  The sorted
+    rows are checkpointed so that both passes see the same partitioning.  No window runs
+    over all rows in one task.
+    """
+    from lodgelake.config import shared_root
+
+    shared_root(df.sparkSession)
+    ordered = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ordered.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    from pyspark.sql import Window
+
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", "_off")
+    placed = ordered.join(F.broadcast(offsets), part == offsets["_pid"])
+    return placed.withColumn(name, F.col("_off") + local).drop("_mid", "_pid", "_off")
+
+
+def csv_chunks(df: DataFrame, path: str, rows: int = 1000, order_by: Sequence[str] | None = None) -> None:
+    """Export ``df`` as consecutive CSV files of at most ``rows`` rows, each with a header.
+
+    File k holds rows k*rows+1 .. (k+1)*rows of the ``order_by`` order and lies in folder
+    ``chunk=<k, zero-padded>``, so paths sort in chunk order.  Each chunk is written by
+    one task, in line order.
+    """
+    order_by = list(order_by or df.columns)
+    placed = global_positions(df, order_by, "_pos")
+    chunk = F.floor(F.col("_pos") / rows).cast("bigint")
+    out = placed.withColumn("_chunk", chunk).withColumn("_line", (F.col("_pos") % rows).cast("int"))
+    out = out.withColumn("chunk", F.lpad(F.col("_chunk").cast("string"), 12, "0"))
+    out = out.repartition("_chunk").sortWithinPartitions("chunk", "_line")
+    csv_writer(out.select(*df.columns, "chunk")).mode("overwrite").partitionBy("chunk").csv(path)
+
+
+def read_chunks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files written by :func:`csv_chunks`: ``chunk`` (from the folder name), ``line``
+    (1-based position in its file) and the values.  Each file holds at most one chunk of
+    rows, so numbering lines per file is a bounded window."""
+    from pyspark.sql import Window
+
+    df = csv_scan(spark, path, schema).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_mid")
+    )
+    w = Window.partitionBy("_file").orderBy("_mid")
+    return df.select(
+        F.col("chunk").cast("bigint").alias("chunk"),
+        F.row_number().over(w).cast("int").alias("line"),
+        *[F.col(f.name) for f in schema.fields],
+    )
+
+
+def compact_partitions(spark: SparkSession, source: str, target: str, target_bytes: int = 128 << 20,
+                       partition_by: Sequence[str] = DATE_PARTITIONS) -> None:
+    """Rewrite a partitioned Parquet dataset into about ``bytes / target_bytes`` files per
+    partition, at ``target`` (a new folder), without changing any row.
+
+    Partition sizes come from the file sizes of the scan (one row per file); each row is
+    sent to one of its partition's files by a hash of its values, so a retried task
+    rebuilds the same files.
+    """
+    df = spark.read.parquet(source)
+    cols = [c for c in df.columns]
+    sizes = (
+        df.select(*partition_by, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_s"))
+        .distinct().groupBy(*partition_by).agg(F.sum("_s").alias("_bytes"))
+        .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).cast("int"))
+        .select(*partition_by, "_files")
+    )
+    placed = df.join(F.broadcast(sizes), list(partition_by))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files"))
+    out = placed.withColumn("_bucket", bucket).repartition(*partition_by, "_bucket").drop("_bucket", "_files")
+    out.select(*cols).write.mode("error").partitionBy(*partition_by).parquet(target)
