@@ -119,15 +119,10 @@ def deduplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def review_facts(reviews: DataFrame) -> DataFrame:
-    """One row per review id with the values the marts need and its parsed day.
-
-    Copies of a review hold the same feed values, so a distinct over these columns
-    equals de-duplication by id without a sort; partial aggregation removes copies
-    before the shuffle.
-    """
-    return (
-        reviews.select("id", "listing_id", "reviewer_id", review_day("date").alias("day"))
-        .distinct()
+    """One row per review id (its first copy to arrive) with the values the marts need
+    and its parsed day."""
+    return deduplicate_reviews(reviews).select(
+        "id", "listing_id", "reviewer_id", review_day("date").alias("day")
     )
 
 
@@ -224,7 +219,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, source_f
 WHERE _rn = 1"""
 
 REVIEW_FACTS_CTE = f"""facts AS (
-  SELECT DISTINCT id, listing_id, reviewer_id, {day_sql('date')} AS day FROM reviews
+  SELECT id, listing_id, reviewer_id, {day_sql('date')} AS day FROM ({DEDUPLICATE_REVIEWS_SQL})
 )"""
 
 SILVER_JOINED_SQL = f"""WITH clean AS ({CLEAN_LISTINGS_SQL})
