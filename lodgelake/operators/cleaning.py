@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.parsing import parse_money, parse_percent, review_day, zero_fill
+from lodgelake.operators.skew import salted_join
 from lodgelake.schemas import (
     CLEAN_LISTING_COLUMNS,
     FEED_COLUMNS,
@@ -134,26 +135,31 @@ def prepare_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def join_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+def join_reviews(reviews: DataFrame, listings: DataFrame, split_hot: bool = True, **hot_options) -> DataFrame:
     """Inner equi-join of prepared reviews to clean listings on ``listing_id = id``.
 
-    Both keys are kept.  A review matching k listing rows gives k rows.  No broadcast is
-    forced: Spark broadcasts the listing side only when its measured size is under the
-    threshold, and adaptive execution splits a hot listing's partition.
+    Both keys are kept.  A review matching k listing rows gives k rows.  With
+    ``split_hot`` a listing holding a very large number of reviews has its reviews
+    spread over several join buckets (see :mod:`lodgelake.operators.skew`); otherwise
+    the join relies on adaptive execution to split skewed partitions.  No broadcast is
+    forced: Spark broadcasts the listing side only under its measured size threshold.
     """
+    cols = SILVER_REVIEW_COLUMNS + CLEAN_LISTING_COLUMNS
+    if split_hot:
+        return salted_join(reviews, listings, "listing_id", "id", ["review_id"], **hot_options).select(*cols)
     return reviews.join(listings, reviews["listing_id"] == listings["id"], "inner").select(
         *[reviews[c] for c in SILVER_REVIEW_COLUMNS], *[listings[c] for c in CLEAN_LISTING_COLUMNS]
     )
 
 
-def silver_joined(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+def silver_joined(listings: DataFrame, reviews: DataFrame, **join_options) -> DataFrame:
     """Silver rows: every review joined to every clean row of its listing."""
-    return join_reviews(prepare_reviews(drop_stamps(reviews)), clean_listings(drop_stamps(listings)))
+    return join_reviews(prepare_reviews(drop_stamps(reviews)), clean_listings(drop_stamps(listings)), **join_options)
 
 
-def silver_deduplicated(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+def silver_deduplicated(listings: DataFrame, reviews: DataFrame, **join_options) -> DataFrame:
     """Silver with one row per review, joined to the current state of its listing."""
-    return join_reviews(prepare_reviews(deduplicate_reviews(reviews)), listing_grain(listings))
+    return join_reviews(prepare_reviews(deduplicate_reviews(reviews)), listing_grain(listings), **join_options)
 
 
 # ---------------------------------------------------------------------------------------

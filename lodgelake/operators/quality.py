@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.functions.parsing import parse_money, review_day
 from lodgelake.operators.cleaning import day_sql, money_sql
+from lodgelake.operators.skew import salted_join
 from lodgelake.schemas import LISTING_COLUMNS
 
 # Review rules in the order they are checked; a row reports the first one it breaks.
@@ -25,15 +26,18 @@ def utc_date(ts: str | Column) -> Column:
     return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
 
 
-def review_reasons(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+def review_reasons(reviews: DataFrame, listings: DataFrame, split_hot: bool = True) -> DataFrame:
     """``reviews`` with a ``reason`` column: the first rule the row breaks, NULL if none.
 
-    The known-listing check is a left join against the distinct listing ids; rows whose
-    id is NULL or not positive never need it, and adaptive execution splits the
-    partition of a listing that holds a large share of the reviews.
+    The known-listing check is a left join against the distinct listing ids.  With
+    ``split_hot`` (batch input only) the reviews of a listing holding a very large number
+    of them are spread over several join buckets.
     """
     known = listings.select(F.col("id").alias("_known_id")).distinct().withColumn("_known", F.lit(True))
-    j = reviews.join(known, reviews["listing_id"] == known["_known_id"], "left")
+    if split_hot:
+        j = salted_join(reviews, known, "listing_id", "_known_id", ["id"], how="left")
+    else:
+        j = reviews.join(known, reviews["listing_id"] == known["_known_id"], "left")
     reason = (
         F.when(F.col("listing_id").isNull(), "missing_listing")
         .when(F.col("listing_id") <= 0, "bad_listing_id")

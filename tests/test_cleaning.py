@@ -85,3 +85,15 @@ def test_listing_grain_has_one_row_per_id(spark, sf_mid):
     from lodgelake.sources.files import read_table
     g = cleaning.listing_grain(read_table(spark, sf_mid, "listings"))
     assert g.count() == g.select("id").distinct().count()
+
+
+def test_salted_join_equals_plain_join(spark, sf_mid):
+    from lodgelake.operators.skew import hot_keys
+    from lodgelake.sources.files import read_table
+    listings, reviews = read_table(spark, sf_mid, "listings"), read_table(spark, sf_mid, "reviews")
+    hot = hot_keys(reviews, "listing_id", bucket_rows=100).collect()
+    assert hot and max(r["_buckets"] for r in hot) > 1
+    salted = cleaning.silver_joined(listings, reviews, bucket_rows=100)
+    plain = cleaning.silver_joined(listings, reviews, split_hot=False)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
