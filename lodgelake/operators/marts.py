@@ -16,11 +16,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelake.functions.parsing import month_start, parse_percent, zero_fill
+from lodgelake.functions.parsing import month_start, parse_money, parse_percent, zero_fill
 from lodgelake.operators.cleaning import (
+    LATEST_LISTING_SQL,
     LISTING_GRAIN_CTE,
     REVIEW_FACTS_CTE,
     latest_listing_per_id,
+    money_sql,
     percent_sql,
     fill_sql,
     require_columns,
@@ -268,6 +270,38 @@ def reviewed_price_by_segment(grain: DataFrame, reviews: DataFrame) -> DataFrame
     return kept.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("listings"), _priced_mean().alias("mean_price"))
 
 
+def occupancy_by_segment(grain: DataFrame) -> DataFrame:
+    """Estimated booked nights (365 minus the nights still available) and yearly revenue
+    (price times booked nights, priced listings only) per neighbourhood and room type."""
+    booked = (F.lit(365) - F.least(F.greatest(F.col("availability_365"), F.lit(0)), F.lit(365))).cast("int")
+    g = grain.withColumn("_booked", booked)
+    revenue = F.when(F.col("price") > 0, F.col("price") * F.col("_booked"))
+    return g.groupBy(*SEGMENT).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("_booked").alias("mean_booked_nights"),
+        (F.avg("_booked") / 365).alias("occupancy_rate"),
+        F.count(revenue).alias("priced_listings"),
+        F.avg(revenue).alias("mean_yearly_revenue"),
+    )
+
+
+def superhost_premium(listings: DataFrame) -> DataFrame:
+    """Listings, mean price and mean rating of superhosts ('t'), other hosts ('f') and hosts
+    of unknown status per room type, at listing grain."""
+    latest = require_columns(latest_listing_per_id(listings))
+    price = zero_fill(parse_money("price"))
+    rating = zero_fill(F.col("review_scores_rating").cast("double"))
+    rows = latest.select(
+        "room_type", F.col("host_is_superhost").alias("superhost"), price.alias("price"), rating.alias("rating")
+    )
+    return rows.groupBy("room_type", "superhost").agg(
+        F.count(F.lit(1)).alias("listings"),
+        _priced_mean().alias("mean_price"),
+        F.count(F.when(_rated("rating"), 1)).alias("rated_listings"),
+        F.avg(F.when(_rated("rating"), F.col("rating"))).alias("mean_rating"),
+    )
+
+
 # --- Marts over model output ------------------------------------------------------------
 
 
@@ -444,6 +478,22 @@ SELECT CASE WHEN rate IS NULL THEN 'unknown' WHEN rate < 50 THEN '<50' WHEN rate
   count(*) AS listings, avg(rating) AS mean_rating
 FROM b WHERE rating > 0 AND rating <= 10 GROUP BY 1"""
 
+OCCUPANCY_BY_SEGMENT_SQL = f"""WITH {LISTING_GRAIN_CTE},
+b AS (SELECT *, CAST(365 - least(greatest(availability_365, 0), 365) AS INTEGER) AS booked FROM listing_grain)
+SELECT neighbourhood_cleansed, room_type, count(*) AS listings, avg(booked) AS mean_booked_nights,
+  avg(booked) / 365 AS occupancy_rate, count(*) FILTER (WHERE price > 0) AS priced_listings,
+  avg(price * booked) FILTER (WHERE price > 0) AS mean_yearly_revenue
+FROM b GROUP BY 1, 2"""
+
+SUPERHOST_PREMIUM_SQL = f"""WITH latest AS ({LATEST_LISTING_SQL}),
+b AS (SELECT room_type, host_is_superhost AS superhost, {fill_sql(money_sql('price'))} AS price,
+  {fill_sql('CAST(review_scores_rating AS DOUBLE)')} AS rating
+  FROM latest WHERE room_type IS NOT NULL AND host_id IS NOT NULL AND neighbourhood_cleansed IS NOT NULL)
+SELECT room_type, superhost, count(*) AS listings, avg(price) FILTER (WHERE price > 0) AS mean_price,
+  count(*) FILTER (WHERE rating > 0 AND rating <= 10) AS rated_listings,
+  avg(rating) FILTER (WHERE rating > 0 AND rating <= 10) AS mean_rating
+FROM b GROUP BY 1, 2"""
+
 REVIEWED_PRICE_BY_SEGMENT_SQL = f"""WITH {LISTING_GRAIN_CTE}
 SELECT neighbourhood_cleansed, room_type, count(*) AS listings,
   avg(price) FILTER (WHERE price > 0) AS mean_price

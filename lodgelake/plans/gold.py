@@ -32,53 +32,72 @@ def _gold(spark: SparkSession, gold_dir: str | None, name: str) -> str:
     return f"{gold_dir.rstrip('/')}/{name}" if gold_dir else work_path(spark, name)
 
 
-def _silver(spark: SparkSession, data_dir: str, silver: DataFrame | None) -> DataFrame:
-    return silver if silver is not None else silver_frame(spark, data_dir)
+# --- Publishing from a silver frame ---------------------------------------------------------
 
 
-def price_model_selection(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
-                          silver: DataFrame | None = None, key: str = "review_id") -> DataFrame:
+def publish_price_predictions(spark: SparkSession, silver: DataFrame, path: str, key: str = "review_id") -> DataFrame:
+    """Select the best price model on silver and publish its hold-out predictions."""
+    run = models.price_model_selection(silver, key=key)
+    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_price"], path)
+
+
+def publish_booking_predictions(spark: SparkSession, silver: DataFrame, path: str,
+                                with_probability: bool = False) -> DataFrame:
+    """Train the booking classifier on silver and publish its hold-out predictions."""
+    run = models.booking_probability(silver)
+    cols = GOLD_COLUMNS["predictions_reserved"]
+    if with_probability:
+        cols = ["listing_id", "room_type", "price", "reserved", "probability", "prediction"]
+    return publish_predictions(spark, run.predictions, cols, path)
+
+
+def publish_rating_predictions(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
+    """Train the rating tree on silver and publish its hold-out predictions."""
+    run = models.rating_predictions(silver)
+    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_rating"], path)
+
+
+def publish_sentiment_predictions(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
+    """Train the sentiment classifier on silver and publish a prediction per silver row."""
+    run = models.sentiment_predictions(silver)
+    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_sentiment"], path)
+
+
+# --- Jobs over a table folder -----------------------------------------------------------------
+
+
+def price_model_selection(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Train the price candidates on silver, keep the best, publish hold-out predictions."""
-    run = models.price_model_selection(_silver(spark, data_dir, silver), key=key)
-    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_price"],
-                               _gold(spark, gold_dir, "predictions_price"))
+    return publish_price_predictions(spark, silver_frame(spark, data_dir), _gold(spark, gold_dir, "predictions_price"))
 
 
 def price_model_listing_split(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Price model selection with a hold-out of whole listings."""
-    return price_model_selection(spark, data_dir, gold_dir, key="listing_id")
+    return publish_price_predictions(spark, silver_frame(spark, data_dir),
+                                     _gold(spark, gold_dir, "predictions_price_by_listing"), key="listing_id")
 
 
-def booking_probability(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
-                        silver: DataFrame | None = None) -> DataFrame:
+def booking_probability(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Hold-out booking predictions with the booking probability."""
-    run = models.booking_probability(_silver(spark, data_dir, silver))
-    cols = ["listing_id", "room_type", "price", "reserved", "probability", "prediction"]
-    return publish_predictions(spark, run.predictions, cols, _gold(spark, gold_dir, "booking_probability"))
+    return publish_booking_predictions(spark, silver_frame(spark, data_dir),
+                                       _gold(spark, gold_dir, "booking_probability"), with_probability=True)
 
 
-def booking_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
-                        silver: DataFrame | None = None) -> DataFrame:
+def booking_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Hold-out booking class predictions (gold predictions_reserved)."""
-    run = models.booking_probability(_silver(spark, data_dir, silver))
-    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_reserved"],
-                               _gold(spark, gold_dir, "predictions_reserved"))
+    return publish_booking_predictions(spark, silver_frame(spark, data_dir),
+                                       _gold(spark, gold_dir, "predictions_reserved"))
 
 
-def rating_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
-                       silver: DataFrame | None = None) -> DataFrame:
+def rating_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Hold-out predictions of the listing rating (gold predictions_rating)."""
-    run = models.rating_predictions(_silver(spark, data_dir, silver))
-    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_rating"],
-                               _gold(spark, gold_dir, "predictions_rating"))
+    return publish_rating_predictions(spark, silver_frame(spark, data_dir), _gold(spark, gold_dir, "predictions_rating"))
 
 
-def sentiment_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
-                          silver: DataFrame | None = None) -> DataFrame:
+def sentiment_predictions(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """A sentiment prediction for every silver row (gold predictions_sentiment)."""
-    run = models.sentiment_predictions(_silver(spark, data_dir, silver))
-    return publish_predictions(spark, run.predictions, GOLD_COLUMNS["predictions_sentiment"],
-                               _gold(spark, gold_dir, "predictions_sentiment"))
+    return publish_sentiment_predictions(spark, silver_frame(spark, data_dir),
+                                         _gold(spark, gold_dir, "predictions_sentiment"))
 
 
 def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

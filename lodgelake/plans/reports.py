@@ -94,3 +94,13 @@ def response_rate_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewed_price_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price of reviewed listings per segment."""
     return marts.reviewed_price_by_segment(_grain(spark, data_dir), _reviews(spark, data_dir))
+
+
+def occupancy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated booked nights, occupancy and yearly revenue per segment."""
+    return marts.occupancy_by_segment(_grain(spark, data_dir))
+
+
+def superhost_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and rating of superhosts against other hosts per room type."""
+    return marts.superhost_premium(read_table(spark, data_dir, "listings"))

@@ -16,9 +16,15 @@ def _check_name(name: str) -> str:
     return name
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create a catalog database (namespace) when it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(name)}")
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a catalog database (namespace) when it does not exist, with its folder at
+    ``location`` when given."""
+    where = ""
+    if location:
+        if "'" in location:
+            raise ValueError("location may not contain a quote")
+        where = f" LOCATION '{location}'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(name)}{where}")
 
 
 def table_sink(df: DataFrame, name: str, path: str | None = None, partition_by=None) -> None:
