@@ -22,6 +22,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelake.config import shared_root
 from lodgelake.functions.labels import holdout_flag, label_reserved, label_sentiment
 from lodgelake.operators.text import VOCABULARY_SIZE, stop_words
 
@@ -112,7 +113,14 @@ class ModelRun:
 
 
 def _prepare(df: DataFrame, key: str, columns: Sequence[str], label: str, keep: Sequence[str], seed: int):
-    train, test = train_test_split(df, key, seed)
+    """Narrow the input to the columns a model needs, flag the hold-out, and store that
+    frame once (a reliable checkpoint), so that fitting, evaluating and scoring read it
+    instead of recomputing the join behind ``df``."""
+    shared_root(df.sparkSession)
+    needed = list(dict.fromkeys([key, *keep, label, *[c for c in columns if c != "room_type_index"], "room_type"]))
+    flagged = df.select(*needed).withColumn("_holdout", holdout_flag(key, seed)).checkpoint()
+    train = flagged.where(~F.col("_holdout")).drop("_holdout")
+    test = flagged.where(F.col("_holdout")).drop("_holdout")
     prep = feature_pipeline(train, columns)
     narrow = [label, "features"]
     tr = prep.transform(train).select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,11 +213,14 @@ def sentiment_pipeline(languages: Sequence[str] = ("english",), vocab: int = VOC
 
 
 def _sentiment_frame(silver: DataFrame, above: float) -> DataFrame:
+    """The columns the sentiment model reads, stored once so that fitting the vocabulary,
+    fitting the model and scoring do not each recompute the join behind ``silver``."""
+    shared_root(silver.sparkSession)
     return silver.select(
         "listing_id", F.coalesce(F.col("comments"), F.lit("")).alias("comments"),
         label_sentiment("review_scores_rating", above).alias("sentiment"),
         *([c for c in ["review_id"] if c in silver.columns]),
-    )
+    ).checkpoint()
 
 
 def _require_two_classes(counts: dict[int, int]) -> None:

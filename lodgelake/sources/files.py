@@ -172,15 +172,15 @@ def compact_partitions(spark: SparkSession, source: str, target: str, target_byt
     """Rewrite a partitioned Parquet dataset into about ``bytes / target_bytes`` files per
     partition, at ``target`` (a new folder), without changing any row.
 
-    Partition sizes come from the file sizes of the scan (one row per file); each row is
-    sent to one of its partition's files by a hash of its values, so a retried task
-    rebuilds the same files.
+    Partition sizes come from a listing of the files (their contents are not read); each
+    row is sent to one of its partition's files by a hash of its values, so a retried
+    task rebuilds the same files.
     """
     df = spark.read.parquet(source)
     cols = [c for c in df.columns]
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
     sizes = (
-        df.select(*partition_by, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_s"))
-        .distinct().groupBy(*partition_by).agg(F.sum("_s").alias("_bytes"))
+        listing.groupBy(*partition_by).agg(F.sum("length").alias("_bytes"))
         .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).cast("int"))
         .select(*partition_by, "_files")
     )
