@@ -26,14 +26,22 @@ def utc_date(ts: str | Column) -> Column:
     return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
 
 
-def review_reasons(reviews: DataFrame, listings: DataFrame, split_hot: bool = True) -> DataFrame:
+def known_listing_ids(listings: DataFrame) -> DataFrame:
+    """Distinct listing ids, as the known-listing side of :func:`review_reasons`."""
+    return listings.select(F.col("id").alias("_known_id")).distinct().withColumn("_known", F.lit(True))
+
+
+def review_reasons(reviews: DataFrame, listings: DataFrame, split_hot: bool = True,
+                   known: DataFrame | None = None) -> DataFrame:
     """``reviews`` with a ``reason`` column: the first rule the row breaks, NULL if none.
 
-    The known-listing check is a left join against the distinct listing ids.  With
-    ``split_hot`` (batch input only) the reviews of a listing holding a very large number
-    of them are spread over several join buckets.
+    The known-listing check is a left join against the distinct listing ids (``known``,
+    from :func:`known_listing_ids`, when already stored).  With ``split_hot`` (batch input
+    only) the reviews of a listing holding a very large number of them are spread over
+    several join buckets.
     """
-    known = listings.select(F.col("id").alias("_known_id")).distinct().withColumn("_known", F.lit(True))
+    if known is None:
+        known = known_listing_ids(listings)
     if split_hot:
         j = salted_join(reviews, known, "listing_id", "_known_id", ["id"], how="left")
     else:

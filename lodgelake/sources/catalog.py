@@ -65,3 +65,16 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str, pa
     w.parquet(path)
     point_view(spark, name, path)
     return path
+
+
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` as a catalog table bucketed and sorted by ``key`` and read it back.
+
+    A join on ``key`` against this table shuffles only the other side, which is what a
+    stream joining each micro-batch to a large static table needs.
+    """
+    (
+        df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+        .option("path", path).saveAsTable(_check_name(name))
+    )
+    return table_scan(df.sparkSession, name)
