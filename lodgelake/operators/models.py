@@ -54,17 +54,34 @@ def feature_pipeline(train: DataFrame, columns: Sequence[str]) -> PipelineModel:
     return Pipeline(stages=[index_category(), assemble_features(columns)]).fit(train)
 
 
-def train_test_split(df: DataFrame, key: str, seed: int = SEED, train: float = 0.8):
-    """Split by a hash of ``key``: the same key always lands in the same half.
+def train_test_split(df: DataFrame, key: str | None, seed: int = SEED, train: float = 0.8):
+    """Split by a hash of ``key``: the same key always lands in the same half, whatever
+    the partitioning.  Returns (train, hold-out).
 
-    ``train`` is fixed at 0.8 by the hash bound.  Returns (train, hold-out).
+    With ``key=None`` rows are split by ``randomSplit``, which depends on partitioning and
+    row order; the hash split is fixed at 80% by its bound.
     """
+    if key is None:
+        tr, te = df.randomSplit([train, 1.0 - train], seed=seed)
+        return tr, te
     if abs(train - 0.8) > 1e-9:
         raise ValueError("the hash split trains on 80% of keys")
     flagged = df.withColumn("_holdout", holdout_flag(key, seed))
     return flagged.where(~F.col("_holdout")).drop("_holdout"), flagged.where(F.col("_holdout")).drop("_holdout")
 
 
+def count_vectorize(df: DataFrame, input_col: str = "filtered", output_col: str = "features",
+                    vocab: int = VOCABULARY_SIZE) -> DataFrame:
+    """Raw term counts over a vocabulary of the ``vocab`` most frequent terms."""
+    model = CountVectorizer(inputCol=input_col, outputCol=output_col, vocabSize=vocab, minDF=1.0).fit(df)
+    return model.transform(df)
+
+
+def score(model, df: DataFrame) -> DataFrame:
+    """Apply a fitted model; adds a double ``prediction`` column."""
+    return model.transform(df)
+
+
 def rmse(scored: DataFrame, label: str, prediction: str = "prediction") -> float:
     """Root mean squared error of a prediction column."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(scored)

@@ -43,14 +43,17 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     ``na_values`` lists extra markers (such as ``N/A``) that become NULL.  Multi-line
     files cannot be split, so parallelism comes from the number of files.
     """
+    markers = list(na_values)
+    # With a single marker and no schema, the reader itself treats the marker as NULL, so
+    # type inference sees the column without it.
+    native = len(markers) == 1 and schema is None
     reader = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("nullValue", CSV_NULL_MARKER).option("mode", "PERMISSIVE")
+        .option("nullValue", markers[0] if native else CSV_NULL_MARKER).option("mode", "PERMISSIVE")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
-    if na_values:
-        markers = list(na_values)
+    if markers and not native:
         df = df.select(*[
             F.when(F.col(f.name).isin(markers), None).otherwise(F.col(f.name)).alias(f.name)
             if f.dataType.simpleString() == "string" else F.col(f.name)

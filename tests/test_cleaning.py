@@ -97,3 +97,11 @@ def test_salted_join_equals_plain_join(spark, sf_mid):
     plain = cleaning.silver_joined(listings, reviews, split_hot=False)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_cleaning_steps_compose(spark):
+    rows = [listing(id=1, bedrooms=None, review_scores_rating=float("nan"))]
+    df = spark.createDataFrame(rows, LISTING_SCHEMA)
+    out = cleaning.fill_numeric(cleaning.cast_columns(df)).collect()[0]
+    assert out["bedrooms"] == 0.0 and out["review_scores_rating"] == 0.0
+    assert cleaning.project_listings(cleaning.clean_listings(df)).columns == CLEAN_LISTING_COLUMNS

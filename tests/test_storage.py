@@ -105,3 +105,11 @@ def test_jdbc_credentials_stay_private():
 
 def test_feed_columns():
     assert [f.name for f in FEED_SCHEMA.fields] == FEED_COLUMNS
+
+
+def test_csv_loads_into_a_database(spark, tmp_dir):
+    df = spark.createDataFrame([(1, "N/A", "x"), (2, "5", None)], "id int, rate string, v string")
+    files.csv_writer(df.coalesce(1)).csv(f"{tmp_dir}/src")
+    db = CatalogDatabase("lodgelake_test", f"{tmp_dir}/db2")
+    out = bronze.load_csv_to_database(spark, f"{tmp_dir}/src", db, "loaded")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, None, "x"), (2, 5, None)]
