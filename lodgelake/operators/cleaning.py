@@ -194,7 +194,7 @@ def silver_deduplicated(listings: DataFrame, reviews: DataFrame, **join_options)
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same steps, over views named listings and reviews.
+# The same steps as SQL (DuckDB), over views named listings and reviews.
 # ---------------------------------------------------------------------------------------
 
 NUMBER_RE_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z'"

@@ -375,7 +375,7 @@ def price_rmse_by_segment(price_predictions: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB), over views listings, reviews and neighbourhoods -------------
+# --- The same results as SQL (DuckDB), over views listings, reviews and neighbourhoods ----
 
 _RATED_SQL = "review_scores_rating > 0 AND review_scores_rating <= 10"
 

@@ -162,7 +162,7 @@ def listing_price_changes(listings: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results as SQL (DuckDB) ------------------------------------------------------
 
 QUARANTINE_BAD_REVIEWS_SQL = f"""WITH known AS (SELECT DISTINCT id FROM listings),
 f AS (SELECT r.id, r.listing_id, r.source_file,
