@@ -61,6 +61,17 @@ def duck_mid(sf_mid):
     return duck(sf_mid)
 
 
+@pytest.fixture(scope="session")
+def sf_odd(data_root) -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(sf_odd):
+    return duck(sf_odd)
+
+
 @pytest.fixture()
 def tmp_dir(tmp_path) -> str:
     return str(tmp_path)
