@@ -44,8 +44,13 @@ def upsert_listing_snapshots(spark: SparkSession, name: str, root: str, incoming
 class PerformanceStore:
     """listing_performance kept current by merging review increments.
 
-    Three views below ``root``: the performance table itself, the review facts seen so
-    far (one row per review id) and the (listing, reviewer) pairs seen so far.
+    Below ``root`` three datasets are partitioned by increment number ``inc``: the review
+    facts first seen in each increment (one row per review id), the (listing, reviewer)
+    pairs first seen in each increment, and one complete performance table per increment.
+    A merge writes only increment N+1's new facts and pairs plus the new performance table
+    (listing-sized), then commits by replacing one one-row state view.  Every other view
+    reads through the state view, so readers switch from N to N+1 at once; a merge that
+    dies before the commit leaves N visible, and re-running it rewrites partition N+1.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "listing_performance"):
@@ -54,22 +59,50 @@ class PerformanceStore:
         self.table = prefix
         self.facts = f"{prefix}_review_facts"
         self.pairs = f"{prefix}_reviewer_pairs"
+        self.state = f"{prefix}_state"
         shared_root(spark)
 
-    def _publish(self, df: DataFrame, name: str) -> None:
-        publish_version(self.spark, df, f"{self.root}/{name}", name)
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _write(self, df: DataFrame, name: str, inc: int) -> None:
+        (
+            df.withColumn("inc", F.lit(inc)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("inc").parquet(self._path(name))
+        )
+
+    def _define_views(self) -> None:
+        current = f"(SELECT increment FROM {self.state})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.facts} AS SELECT id, listing_id, reviewer_id, day "
+                       f"FROM parquet.`{self._path('facts')}` WHERE inc <= {current}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.pairs} AS SELECT listing_id, reviewer_id "
+                       f"FROM parquet.`{self._path('pairs')}` WHERE inc <= {current}")
+        cols = ", ".join(merge.PERFORMANCE_COLUMNS)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table} AS SELECT {cols} "
+                       f"FROM parquet.`{self._path('performance')}` WHERE inc = {current}")
+
+    def _commit(self, inc: int) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.state} AS SELECT {int(inc)} AS increment")
+
+    def increment(self) -> int:
+        """The last committed increment number."""
+        return int(table_scan(self.spark, self.state).first()["increment"])
 
     def create(self, grain: DataFrame, reviews: DataFrame) -> DataFrame:
-        """Compute the table from scratch over ``reviews``."""
+        """Compute the table from scratch over ``reviews`` (increment 0)."""
         facts, pairs = merge.performance_state(reviews)
-        self._publish(facts, self.facts)
-        self._publish(pairs, self.pairs)
-        self._publish(merge.initial_performance(grain, table_scan(self.spark, self.facts),
-                                                table_scan(self.spark, self.pairs)), self.table)
+        facts = facts.checkpoint()
+        pairs = pairs.checkpoint()
+        self._write(facts, "facts", 0)
+        self._write(pairs, "pairs", 0)
+        self._write(merge.initial_performance(grain, facts, pairs), "performance", 0)
+        self._commit(0)
+        self._define_views()
         return table_scan(self.spark, self.table)
 
     def merge(self, increment: DataFrame) -> DataFrame:
         """Merge newly arrived review rows; repeated ids and repeated increments count once."""
+        n = self.increment()
         facts = table_scan(self.spark, self.facts)
         pairs = table_scan(self.spark, self.pairs)
         new_facts = merge.new_review_facts(facts.select("id"), increment).where(F.col("listing_id").isNotNull())
@@ -77,10 +110,10 @@ class PerformanceStore:
         delta, new_pairs = merge.activity_delta(new_facts, pairs)
         new_pairs = new_pairs.checkpoint()
         updated = merge.apply_activity(table_scan(self.spark, self.table), delta)
-        # Publish the table first: its new version is computed from the old state.
-        self._publish(updated, self.table)
-        self._publish(facts.unionByName(new_facts), self.facts)
-        self._publish(pairs.unionByName(new_pairs), self.pairs)
+        self._write(new_facts, "facts", n + 1)
+        self._write(new_pairs, "pairs", n + 1)
+        self._write(updated, "performance", n + 1)
+        self._commit(n + 1)
         return table_scan(self.spark, self.table)
 
 
