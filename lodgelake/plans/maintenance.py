@@ -66,10 +66,9 @@ class PerformanceStore:
         return f"{self.root}/{name}"
 
     def _write(self, df: DataFrame, name: str, inc: int) -> None:
-        (
-            df.withColumn("inc", F.lit(inc)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("inc").parquet(self._path(name))
-        )
+        # One folder per increment, replaced as a whole on a re-run.  Written without
+        # partitionBy so that an empty increment still leaves a file carrying the schema.
+        df.write.mode("overwrite").parquet(f"{self._path(name)}/inc={int(inc)}")
 
     def _define_views(self) -> None:
         current = f"(SELECT increment FROM {self.state})"
