@@ -98,5 +98,5 @@ def test_nightly_refresh_runs_every_step(spark, sf_small, tmp_dir):
                                    database=CatalogDatabase("lodgelake_nightly_test", f"{tmp_dir}/db"),
                                    root=f"{tmp_dir}/nightly").collect()
     names = [r["step"] for r in steps]
-    assert names[:5] == ["load_listings", "ingest_listings", "land_reviews", "silver", "gold"]
-    assert len(names) == 10 and all(r["rows"] > 0 for r in steps)
+    assert names == ["load_listings", "ingest_listings", "land_reviews", "silver", "gold", "export"]
+    assert all(r["rows"] > 0 for r in steps)
