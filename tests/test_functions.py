@@ -47,3 +47,8 @@ def test_holdout_split_is_stable_and_near_20_percent(spark):
     assert abs(share - 0.2) < 0.01
     again = spark.range(0, 20000).repartition(7).withColumn("h", holdout_flag("id"))
     assert df.where("h").select("id").exceptAll(again.where("h").select("id")).count() == 0
+
+
+def test_every_job_is_callable():
+    from lodgelake.jobs import JOBS
+    assert len(JOBS) >= 50 and all(callable(f) for f in JOBS.values())
