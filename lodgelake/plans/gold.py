@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelake.config import work_path
+from lodgelake.functions.labels import label_sentiment
 from lodgelake.operators import cleaning, marts, models, text
 from lodgelake.plans.silver import save_silver, silver_frame
 from lodgelake.sources.files import read_table
@@ -121,7 +122,7 @@ def price_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-term naive Bayes weights of the sentiment model."""
     silver = silver_frame(spark, data_dir)
-    labelled = silver.withColumn("sentiment", models.label_sentiment("review_scores_rating"))
+    labelled = silver.withColumn("sentiment", label_sentiment("review_scores_rating"))
     return text.term_class_weights(labelled)
 
 

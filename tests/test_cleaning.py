@@ -105,3 +105,16 @@ def test_cleaning_steps_compose(spark):
     out = cleaning.fill_numeric(cleaning.cast_columns(df)).collect()[0]
     assert out["bedrooms"] == 0.0 and out["review_scores_rating"] == 0.0
     assert cleaning.project_listings(cleaning.clean_listings(df)).columns == CLEAN_LISTING_COLUMNS
+
+
+def test_search_by_neighbourhood_list_and_recommend(spark):
+    from lodgelake.operators import marts
+    rows = [listing(id=1, price="$80", neighbourhood_cleansed="Ravois", review_scores_rating=9.0),
+            listing(id=2, price="$80", neighbourhood_cleansed="Kestac", review_scores_rating=9.5),
+            listing(id=3, price="$0", neighbourhood_cleansed="Ravois", review_scores_rating=9.9),
+            listing(id=4, price="$80", neighbourhood_cleansed="Ravois", review_scores_rating=94.0)]
+    grain = cleaning.listing_grain(spark.createDataFrame(rows, LISTING_SCHEMA))
+    found = marts.search_listings(grain, neighbourhoods=["Ravois"]).select("id").collect()
+    assert sorted(r[0] for r in found) == [1, 4]
+    rec = marts.recommend_listings(grain, k=5, neighbourhoods=["Ravois", "Kestac"]).collect()
+    assert [(r["rank"], r["id"]) for r in rec] == [(1, 2), (2, 1)]
