@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins from shuffle
 # statistics (broadcast when a side turns out small, split skewed partitions) and
 # coalesces small shuffle partitions.  The RocksDB state store keeps streaming
-# de-duplication state off the JVM heap.
+# de-duplication state off the JVM heap; changelog checkpointing makes each micro-batch
+# commit write only the changed keys.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
