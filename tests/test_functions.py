@@ -52,3 +52,9 @@ def test_holdout_split_is_stable_and_near_20_percent(spark):
 def test_every_job_is_callable():
     from lodgelake.jobs import JOBS
     assert len(JOBS) >= 50 and all(callable(f) for f in JOBS.values())
+
+
+def test_command_line_writes_a_job_result(spark, sf_small, tmp_dir):
+    from lodgelake.__main__ import main
+    main(["price_by_segment", sf_small, "--out", f"{tmp_dir}/out"])
+    assert spark.read.parquet(f"{tmp_dir}/out").count() > 0
