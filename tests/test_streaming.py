@@ -71,3 +71,21 @@ def test_quarantine_stream_splits_every_row_once(spark, tmp_dir):
     reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(bad).collect())
     assert reasons == [(2, "missing_listing"), (3, "unknown_listing"), (4, "bad_date")]
     assert [r["id"] for r in spark.read.parquet(good).collect()] == [1]
+
+
+def test_counts_by_listing_count_ids_once_and_track_latest_arrival(spark, tmp_dir):
+    import datetime as dt
+    feed, out, ck = f"{tmp_dir}/feed", f"{tmp_dir}/counts", f"{tmp_dir}/ck"
+    now = time.time() - 100
+    write_feed(feed, "reviews_0.csv", [(1, 10, "2024-01-01", 5, "a", "x"), (1, 10, "2024-01-01", 5, "a", "x"),
+                                        (2, 11, "2024-01-01", 5, "a", "x"), (None, 12, "2024-01-01", 5, "a", "x")], now)
+    write_feed(feed, "reviews_1.csv", [(1, 13, "2024-01-02", 6, "b", "y")], now + 1)
+    arrivals = spark.createDataFrame(
+        [("reviews_0.csv", dt.datetime(2024, 1, 3)), ("reviews_1.csv", dt.datetime(2024, 1, 4)),
+         ("reviews_0_resent.csv", dt.datetime(2024, 1, 6))], "source_file string, arrived_at timestamp")
+    streams.stream_review_counts_by_listing(spark, feed, out, ck, arrivals=arrivals, timeout=300)
+    write_feed(feed, "reviews_0_resent.csv", [(1, 10, "2024-01-01", 5, "a", "x")], now + 2)
+    streams.stream_review_counts_by_listing(spark, feed, out, ck, arrivals=arrivals, timeout=300)
+    got = sorted((r["listing_id"], r["reviews"], str(r["last_arrival"]))
+                 for r in streams.review_counts_by_listing_table(spark, out).collect())
+    assert got == [(1, 2, "2024-01-06 00:00:00"), (2, 1, "2024-01-03 00:00:00")]
