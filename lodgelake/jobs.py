@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reviewed_price_by_segment": reports.reviewed_price_by_segment,
     "occupancy_by_segment": reports.occupancy_by_segment,
     "superhost_premium": reports.superhost_premium,
+    "listing_review_velocity": reports.listing_review_velocity,
     "build_silver_joined": silver.build_silver_joined,
     "build_silver_deduplicated": silver.build_silver_deduplicated,
     "publish_listing_summary": gold.publish_listing_summary,

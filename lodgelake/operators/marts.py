@@ -302,6 +302,34 @@ def superhost_premium(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_review_velocity(grain: DataFrame, reviews: DataFrame, days: int = 365) -> DataFrame:
+    """Reviews per listing in the ``days`` up to the latest review day in the data, against
+    the ``days`` before that: listings gaining or losing demand.
+
+    The anchor (latest valid review day) is one scalar; per-listing counts are a single
+    aggregation of the de-duplicated reviews, joined to the listing grain afterwards.
+    """
+    facts = review_facts(reviews).where(F.col("day").isNotNull() & F.col("listing_id").isNotNull())
+    anchor = facts.agg(F.max("day")).first()[0]
+    if anchor is None:
+        return grain.select(
+            "id", "neighbourhood_cleansed", "room_type", F.lit(0).cast("bigint").alias("recent_reviews"),
+            F.lit(0).cast("bigint").alias("previous_reviews"), F.lit(0).cast("bigint").alias("change"),
+            F.lit(None).cast("double").alias("growth"),
+        ).where(F.lit(False))
+    age = F.datediff(F.lit(anchor), F.col("day"))
+    per = facts.groupBy("listing_id").agg(
+        F.count(F.when(age < days, 1)).alias("recent_reviews"),
+        F.count(F.when((age >= days) & (age < 2 * days), 1)).alias("previous_reviews"),
+    ).where((F.col("recent_reviews") > 0) | (F.col("previous_reviews") > 0))
+    j = grain.join(per, grain["id"] == per["listing_id"])
+    return j.select(
+        "id", "neighbourhood_cleansed", "room_type", "recent_reviews", "previous_reviews",
+        (F.col("recent_reviews") - F.col("previous_reviews")).alias("change"),
+        F.when(F.col("previous_reviews") > 0, F.col("recent_reviews") / F.col("previous_reviews")).alias("growth"),
+    )
+
+
 # --- Marts over model output ------------------------------------------------------------
 
 
@@ -494,6 +522,19 @@ SELECT room_type, superhost, count(*) AS listings, avg(price) FILTER (WHERE pric
   avg(rating) FILTER (WHERE rating > 0 AND rating <= 10) AS mean_rating
 FROM b GROUP BY 1, 2"""
 
+LISTING_REVIEW_VELOCITY_SQL = f"""WITH {LISTING_GRAIN_CTE}, {REVIEW_FACTS_CTE},
+v AS (SELECT listing_id, day FROM facts WHERE day IS NOT NULL AND listing_id IS NOT NULL),
+a AS (SELECT max(day) AS anchor FROM v),
+per AS (SELECT listing_id,
+    count(*) FILTER (WHERE anchor - day < 365) AS recent_reviews,
+    count(*) FILTER (WHERE anchor - day >= 365 AND anchor - day < 730) AS previous_reviews
+  FROM v, a GROUP BY listing_id)
+SELECT g.id, g.neighbourhood_cleansed, g.room_type, p.recent_reviews, p.previous_reviews,
+  p.recent_reviews - p.previous_reviews AS change,
+  CASE WHEN p.previous_reviews > 0 THEN p.recent_reviews / p.previous_reviews END AS growth
+FROM listing_grain g JOIN per p ON g.id = p.listing_id
+WHERE p.recent_reviews > 0 OR p.previous_reviews > 0"""
+
 REVIEWED_PRICE_BY_SEGMENT_SQL = f"""WITH {LISTING_GRAIN_CTE}
 SELECT neighbourhood_cleansed, room_type, count(*) AS listings,
   avg(price) FILTER (WHERE price > 0) AS mean_price

@@ -104,3 +104,8 @@ def occupancy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def superhost_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and rating of superhosts against other hosts per room type."""
     return marts.superhost_premium(read_table(spark, data_dir, "listings"))
+
+
+def listing_review_velocity(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Reviews per listing in the last year of the data against the year before."""
+    return marts.listing_review_velocity(_grain(spark, data_dir), _reviews(spark, data_dir), days)
