@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,6 @@ from lodgelake.operators import cleaning, marts, models, text
 from lodgelake.plans.silver import save_silver, silver_frame
 from lodgelake.sources.files import read_table
 
-log = logging.getLogger("lodgelake.gold")
 
 # Gold datasets and the columns each publishes.
 GOLD_COLUMNS = {
