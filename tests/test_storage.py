@@ -113,3 +113,36 @@ def test_csv_loads_into_a_database(spark, tmp_dir):
     db = CatalogDatabase("lodgelake_test", f"{tmp_dir}/db2")
     out = bronze.load_csv_to_database(spark, f"{tmp_dir}/src", db, "loaded")
     assert sorted(tuple(r) for r in out.collect()) == [(1, None, "x"), (2, 5, None)]
+
+
+class _FakeReader:
+    """Records JDBC reads instead of opening a connection (no database in tests)."""
+
+    def __init__(self):
+        self.calls = []
+
+    def jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+             properties=None):
+        self.calls.append(dict(url=url, table=table, column=column, lower=lowerBound, upper=upperBound,
+                               parts=numPartitions, props=properties))
+        return self
+
+    def first(self):
+        return {"lo": 10, "hi": 3000000000}
+
+
+class _FakeSpark:
+    def __init__(self):
+        self.read = _FakeReader()
+
+
+def test_jdbc_read_splits_by_id_range_over_connections():
+    spark = _FakeSpark()
+    db = JdbcDatabase("jdbc:postgresql://db/lodging", user="etl", password="made-up-secret")
+    db.read(spark, "listings", partition_column="id", num_partitions=8)
+    bounds, scan = spark.read.calls
+    assert "MIN(id)" in bounds["table"] and "MAX(id)" in bounds["table"]
+    assert (scan["column"], scan["lower"], scan["upper"], scan["parts"]) == ("id", 10, 3000000001, 8)
+    assert scan["props"]["password"] == "made-up-secret" and "made-up-secret" not in repr(db)
+    db.read(spark, "listings")
+    assert spark.read.calls[-1]["column"] is None
