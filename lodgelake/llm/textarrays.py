@@ -64,20 +64,26 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of a block, A-Z read as a-z, and where each document's words begin."""
+def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of a block, A-Z read as a-z, and the byte at which each begins."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     space = _IS_SPACE[data]
     begins = np.ones(len(data), bool)
     begins[1:] = space[:-1]
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins & ~space)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), starts
     up, down = _power_tables(len(data))
     values = np.add.reduceat(_BYTE[data] * up[: len(data)], starts) * down[starts]
-    return mix(values), np.searchsorted(starts, offsets)
+    return mix(values), starts
+
+
+def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes as in ``words`` and, for each document and the end, how many words come before it."""
+    hashes, starts = words(offsets, data)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def word_ngrams(offsets: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_PLAIN = re.compile(rf"({_LETTERS})([.,]?)(?:(\n)({_LETTERS})([.,]?))?")
+_MARKS = r"[!-/:-@\[-`{-~]*"
+_PLAIN = re.compile(rf"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
 _INSIDE_RUN = re.compile(r"\s \s")
 _RUN_START = re.compile(r"(?<!\s)(?= )")
 
@@ -30,13 +32,14 @@ class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does with
     the strings of special tokens read as ordinary text."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = self.dtype.char
         self._remembered = remembered
         self._after_space: dict[str, bytes] = {}
         self._alone: dict[str, bytes] = {}
@@ -45,13 +48,15 @@ class TextEncoder:
         self._space = self._byte_letters[32] if self._full(" a") != self._full("a") else ""
 
     def _full(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, letters: str, space: str) -> bytes:
         if self._lowers:
             letters = letters.lower()
+        if space == self._space and letters in self._after_space:
+            return self._after_space[letters]
         mapped = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self._byte_letters)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(space + mapped)], self.dtype).tobytes()
+        return array(self._code, [t.id for t in self._tokenizer.model.tokenize(space + mapped)]).tobytes()
 
     def _short(self, text: str) -> bytes:
         if text not in self._alone:
@@ -77,13 +82,16 @@ class TextEncoder:
         else:
             first, *rest = text.split(" ")
         known = self._after_space
-        new = {piece: self._learn(piece) for piece in set(rest).difference(known)}
-        if len(known) + len(new) <= self._remembered:
-            known.update(new)
-            body = b"".join(map(known.__getitem__, rest))
-        else:
-            body = b"".join([known[p] if p in known else new[p] for p in rest])
-        return np.frombuffer((self._full(first) if first else b"") + body, self.dtype)
+        found = list(map(known.get, rest))
+        if None in found:
+            new: dict[str, bytes] = {}
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = rest[i]
+                    found[i] = new[piece] = new.get(piece) or self._learn(piece)
+            if len(known) < self._remembered:  # the pieces met first are the frequent ones
+                known.update(new)
+        return np.frombuffer((self._full(first) if first else b"") + b"".join(found), self.dtype)
 
 
 @lru_cache(maxsize=2)
