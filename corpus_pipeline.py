@@ -35,7 +35,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     groups = ngram_join.similar_documents(docs).where("doc_id <=> component_id")
     firsts = store(groups.select("doc_id").distinct(), "first-copies")
     kept = docs.alias("d").join(firsts.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
-    return kept.select(COLUMNS)
+    return kept.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]).select(COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
