@@ -103,11 +103,9 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return (size_a - F.col(f"{a}.place") >= need) & (size_b - F.col(f"{b}.place") >= need) & (differing <= size_a + size_b - 2 * need)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are similar: fragment by fragment overlaps, summed."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sized = classes.select("class", "size", "first_doc").join(wanted, "class")
-    texts = store(sized.select(F.col("first_doc").alias("doc_id")).distinct(), "compared-documents")
+def _fragments(classes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """(class, fragment, members) of the sets of ``classes``, cut from the text of their first document."""
+    texts = store(classes.select(F.col("first_doc").alias("doc_id")).distinct(), "compared-documents")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,14 +125,17 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, percen
 
     compared = docs.alias("d").join(texts.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")), "left_semi")
     segments = compared.select("text").mapInArrow(cut, "class long, fragment int, members array<long>")
-    segments = store(segments.dropDuplicates(["class", "fragment"]), "fragments")
+    return store(segments.dropDuplicates(["class", "fragment"]), "fragments")
+
+
+def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that are similar: overlaps are counted per fragment and summed."""
     cut_pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     partial = (
         cut_pairs.join(segments.toDF("a", "fragment", "members_a"), ["a", "fragment"])
         .join(segments.toDF("b", "fragment", "members_b"), ["b", "fragment"])
         .select("a", "b", F.size(F.array_intersect("members_a", "members_b")).alias("overlap"))
     )
-    sizes = sized.select("class", "size")
     return (
         partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
         .join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
@@ -160,11 +161,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     common = postings.groupBy("gram").count().where("count > 1").select("gram")
     shared = store(postings.join(common, "gram").join(classes.select("class", "size", "sketch"), "class"), "shared-ngrams")
 
+    # Only sets that could link with some other are compared, so only their texts are read again.
+    able = shared.alias("x").join(shared.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") != F.col("y.class")) & _can_link("x", "y", percent), "left_semi")
+    compared = store(classes.select("class", "size", "first_doc").join(able.select("class").distinct(), "class"), "compared-classes")
+    segments, sizes = _fragments(compared, rows, n), compared.select("class", "size")
+
     # The leader of an n-gram is the class in which it comes earliest, the one with fewest rare n-grams.
     leaders = shared.groupBy("gram").agg(F.min(F.struct("place", "class", "size", "sketch")).alias("l"))
     leaders = store(leaders.select("gram", "l.*"), "leaders")
     to_leader = shared.alias("x").join(leaders.alias("y"), "gram").where((F.col("x.class") != F.col("y.class")) & _can_link("x", "y", percent))
-    first_links = store(_links(_pairs(to_leader), rows, classes, n, percent), "links")
+    first_links = store(_links(_pairs(to_leader), segments, sizes, percent), "links")
     joined = components(first_links)
 
     root = F.coalesce("root", "class")
@@ -173,7 +179,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     placed = store(with_root(shared).join(lead_roots, "gram"), "shared-ngrams")
     across = placed.where("root != lead_root").alias("x").join(placed.alias("y"), "gram").where(
         (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.lead_root")) | (F.col("x.class") < F.col("y.class"))) & _can_link("x", "y", percent))
-    second_links = _links(_pairs(across), rows, classes, n, percent)
+    second_links = _links(_pairs(across), segments, sizes, percent)
     joined = components(first_links.union(second_links))
 
     members = signed.select("doc_id", "n_shingles", "class").join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("root", root)
