@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.llm.components import components
-from lodgelake.llm.tables import store
+from lodgelake.llm.tables import broadcast_ids, store
 from lodgelake.llm.textarrays import blocks, word_ngrams
 
 FRAGMENTS = 8
@@ -105,7 +105,7 @@ def _can_link(a: str, b: str, percent: int) -> Column:
 
 def _fragments(classes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
     """(class, fragment, members) of the sets of ``classes``, cut from the text of their first document."""
-    texts = store(classes.select(F.col("first_doc").alias("doc_id")).distinct(), "compared-documents")
+    texts = broadcast_ids(store(classes.select(F.col("first_doc").alias("doc_id")).distinct(), "compared-documents"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,9 +161,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     common = postings.groupBy("gram").count().where("count > 1").select("gram")
     shared = store(postings.join(common, "gram").join(classes.select("class", "size", "sketch"), "class"), "shared-ngrams")
 
-    # Only sets that could link with some other are compared, so only their texts are read again.
-    able = shared.alias("x").join(shared.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") != F.col("y.class")) & _can_link("x", "y", percent), "left_semi")
-    compared = store(classes.select("class", "size", "first_doc").join(able.select("class").distinct(), "class"), "compared-classes")
+    # An n-gram counts for a set only if some other set could link with it there. What is left is
+    # small, and only the texts of these sets are read again.
+    shared = shared.alias("x").join(shared.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") != F.col("y.class")) & _can_link("x", "y", percent), "left_semi")
+    shared = store(shared, "linkable-ngrams")
+    compared = store(classes.select("class", "size", "first_doc").join(shared.select("class").distinct(), "class"), "compared-classes")
     segments, sizes = _fragments(compared, rows, n), compared.select("class", "size")
 
     # The leader of an n-gram is the class in which it comes earliest, the one with fewest rare n-grams.

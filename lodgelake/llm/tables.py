@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelake.config import work_path
 
@@ -23,6 +24,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_ids(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark a stored one-column table of ids for broadcast if it has at most ``most`` rows.
+
+    That is some 30 MB a task's host must hold, which is worth not shuffling whole texts. A larger
+    table is joined by key.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``uri`` and the path in it, usable from any task."""
     return fs.FileSystem.from_uri(uri)
