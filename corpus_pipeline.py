@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.llm import decontamination, language, ngram_join, packing, site_lines
 from lodgelake.llm.queries import END_ID, tokenizer_file
-from lodgelake.llm.tables import read_table, store
+from lodgelake.llm.tables import broadcast_ids, read_table, store
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -33,14 +33,15 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows that repeat that id with other text stay as well; equal rows become one.
     """
     groups = ngram_join.similar_documents(docs).where("doc_id <=> component_id")
-    firsts = store(groups.select("doc_id").distinct(), "first-copies")
+    firsts = broadcast_ids(store(groups.select("doc_id").distinct(), "first-copies"))
     kept = docs.alias("d").join(firsts.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
     return kept.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]).select(COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark text."""
-    leaks = store(decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    leaks = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    leaks = broadcast_ids(store(leaks, "leaks"))
     return docs.join(leaks, "doc_id", "left_anti").select(COLUMNS)
 
 
