@@ -125,16 +125,19 @@ def _fragments(classes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
 
     compared = docs.alias("d").join(texts.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")), "left_semi")
     segments = compared.select("text").mapInArrow(cut, "class long, fragment int, members array<long>")
-    return store(segments.dropDuplicates(["class", "fragment"]), "fragments")
+    return store(segments, "fragments")
 
 
 def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that are similar: overlaps are counted per fragment and summed."""
+    used = broadcast_ids(store(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "paired-classes"))
+    segments = segments.join(used, "class", "left_semi")
     cut_pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     partial = (
         cut_pairs.join(segments.toDF("a", "fragment", "members_a"), ["a", "fragment"])
         .join(segments.toDF("b", "fragment", "members_b"), ["b", "fragment"])
-        .select("a", "b", F.size(F.array_intersect("members_a", "members_b")).alias("overlap"))
+        # Rows that repeat a doc_id can give a class its fragments twice.
+        .groupBy("a", "b", "fragment").agg(F.max(F.size(F.array_intersect("members_a", "members_b"))).alias("overlap"))
     )
     return (
         partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
