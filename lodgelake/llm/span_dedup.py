@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.llm.tables import store
-from lodgelake.llm.textarrays import blocks, mix, words
+from lodgelake.llm.textarrays import blocks, mix, power_tables, words
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
+LONG_SENTENCE = 15
 
 
 def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, number of words and first byte of each sentence of a block, and where documents begin.
 
     A sentence ends at a line end or at white space after a full stop, exclamation or question mark.
+    One of more than LONG_SENTENCE words, as in tables and lists, is cut further after words that
+    their hash picks, so that equal stretches are cut alike wherever they begin.
     """
     hashes, starts = words(offsets, data)
     if not len(starts):
@@ -31,13 +34,17 @@ def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
     before = np.cumsum(ends)[starts] + np.searchsorted(offsets, starts, "right") * len(data)
     first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
     counts = np.diff(np.append(first, len(starts)))
+    picked = (hashes[:-1] % np.uint64(8) == 0) & np.repeat(counts > LONG_SENTENCE, counts)[:-1]
+    first = np.union1d(first, np.flatnonzero(picked) + 1)
+    counts = np.diff(np.append(first, len(starts)))
     place = (np.arange(len(starts)) - np.repeat(first, counts)).astype(np.uint64)
     return np.add.reduceat(mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), first), counts, starts[first], np.searchsorted(starts[first], offsets)
 
 
 def repeated_sentences(docs: DataFrame, run: int, min_words: int) -> DataFrame:
-    """(doc_id, version, covered): sentences covered by a run of ``run`` sentences that occurred before.
+    """(doc_id, version, covered): sentences covered by a run of sentences that occurred before.
 
+    From every sentence a run takes ``run`` sentences, or more until it has ``min_words`` words.
     ``docs`` has doc_id, text and version, a hash of the text. Occurrences are ordered by doc_id,
     version and place; null ids come first.
     """
@@ -46,35 +53,36 @@ def repeated_sentences(docs: DataFrame, run: int, min_words: int) -> DataFrame:
         for batch in batches:
             for first, offsets, data in blocks(batch["text"]):
                 hashes, counts, _, begins = sentences(offsets, data)
-                if len(hashes) < run:
-                    continue
-                total = np.zeros(len(hashes) - run + 1, np.uint64)
-                size = np.zeros(len(total), np.int64)
-                for i in range(run):
-                    total = mix(total + hashes[i : i + len(total)])
-                    size += counts[i : i + len(total)]
                 doc = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
-                good = np.flatnonzero((doc[: len(total)] == doc[run - 1 :]) & (size >= min_words))
-                rows = pa.array(first + doc[good])
+                start = np.arange(len(hashes))
+                words_before = np.concatenate([[0], np.cumsum(counts)])
+                stop = np.maximum(start + run, np.searchsorted(words_before, words_before[start] + min_words))
+                start = start[stop <= begins[doc + 1]]
+                stop = stop[start]
+                up, down = power_tables(len(hashes))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+                span = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+                rows = pa.array(first + doc[start])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(total[good].view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows),
-                     pa.array((good - begins[doc[good]]).astype(np.int32))], names=["span", "doc_id", "version", "at"])
+                    [pa.array(span.view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows),
+                     pa.array((start - begins[doc[start]]).astype(np.int32)), pa.array((stop - start).astype(np.int32))],
+                    names=["span", "doc_id", "version", "at", "size"])
 
-    found = docs.select("doc_id", "version", "text").mapInArrow(spans, "span long, doc_id long, version long, at int")
+    found = docs.select("doc_id", "version", "text").mapInArrow(spans, "span long, doc_id long, version long, at int, size int")
     repeated = store(found.groupBy("span").count().where("count > 1").select("span"), "repeated-spans")
     places = store(found.join(repeated, "span"), "span-places")
     here = F.struct("doc_id", "version", "at")
     firsts = places.groupBy("span").agg(F.min(here).alias("first"))
     later = places.join(firsts, "span").where(~here.eqNullSafe(F.col("first")))
-    covered = later.select("doc_id", "version", F.explode(F.sequence("at", F.col("at") + (run - 1))).alias("sentence"))
+    covered = later.select("doc_id", "version", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("sentence"))
     return covered.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("sentence")).alias("covered"))
 
 
-def remove_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 20) -> DataFrame:
     """(doc_id, text, removed): each text without the sentences that a repeated run covers.
 
-    Every run of ``run`` consecutive sentences with at least ``min_words`` words counts, over all
-    documents; its first occurrence stays and the sentences of all others go. ``removed`` lists
+    From every sentence of every document, a run of ``run`` consecutive sentences counts, or of more
+    until it has ``min_words`` words; its first occurrence stays and the sentences of all others go. ``removed`` lists
     their places in the text, from 0. Case and white space don't matter. Rows repeating doc_id and
     text are one document, so all or none of them lose a sentence. Null texts stay null, and texts
     of fewer sentences than a run stay whole.

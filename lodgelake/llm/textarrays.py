@@ -51,7 +51,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to at least ``n`` of an odd factor and of its inverse, modulo 2^64.
+
+    They hash any stretch of a sequence from running sums, whatever its place.
+    """
     size = max(BLOCK_BYTES, 1 << int(n).bit_length())
     if size not in _powers:
         _powers.clear()
@@ -75,7 +79,7 @@ def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts = np.flatnonzero(begins & ~space)
     if not len(starts):
         return np.zeros(0, np.uint64), starts
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     values = np.add.reduceat(_BYTE[data] * up[: len(data)], starts) * down[starts]
     return mix(values), starts
 
