@@ -17,6 +17,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _MARKS = r"[!-/:-@\[-`{-~]*"
 _PLAIN = re.compile(rf"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
 _INSIDE_RUN = re.compile(r"\s \s")
+_ASCII_RUNS = [f"{c} " for c in " \t\n\v\f\r\x1c\x1d\x1e\x1f"]
 _RUN_START = re.compile(r"(?<!\s)(?= )")
 
 
@@ -76,7 +77,12 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        if _INSIDE_RUN.search(text):  # a space amid white space does not begin a piece
+        if text.isascii():
+            text = text.lower() if self._lowers else text
+            inside_run = any(pair in text for pair in _ASCII_RUNS)
+        else:
+            inside_run = _INSIDE_RUN.search(text)
+        if inside_run:  # a space amid white space does not begin a piece
             first, *rest = _RUN_START.split(text)
             rest = [piece[1:] for piece in rest]
         else:
@@ -85,10 +91,13 @@ class TextEncoder:
         found = list(map(known.get, rest))
         if None in found:
             new: dict[str, bytes] = {}
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = rest[i]
-                    found[i] = new[piece] = new.get(piece) or self._learn(piece)
+            i = found.index(None)
+            found.append(None)
+            while i < len(rest):
+                piece = rest[i]
+                found[i] = new[piece] = new.get(piece) or self._learn(piece)
+                i = found.index(None, i)
+            found.pop()
             if len(known) < self._remembered:  # the pieces met first are the frequent ones
                 known.update(new)
         return np.frombuffer((self._full(first) if first else b"") + b"".join(found), self.dtype)
