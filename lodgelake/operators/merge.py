@@ -32,9 +32,9 @@ def new_review_facts(known_ids: DataFrame, increment: DataFrame) -> DataFrame:
 
 def performance_state(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """State kept beside listing_performance: the review facts seen so far (one row per
-    review id) and the distinct (listing, reviewer) pairs seen so far."""
-    facts = review_facts(reviews).where(F.col("listing_id").isNotNull())
-    pairs = facts.where(F.col("reviewer_id").isNotNull()).select("listing_id", "reviewer_id").distinct()
+    review id, also of reviews that name no listing) and the distinct (listing, reviewer) pairs seen so far."""
+    facts = review_facts(reviews)
+    pairs = facts.where(F.col("listing_id").isNotNull() & F.col("reviewer_id").isNotNull()).select("listing_id", "reviewer_id").distinct()
     return facts, pairs
 
 

@@ -138,6 +138,9 @@ def _prepare(df: DataFrame, key: str, columns: Sequence[str], label: str, keep:
     flagged = df.select(*needed).withColumn("_holdout", holdout_flag(key, seed)).checkpoint()
     train = flagged.where(~F.col("_holdout")).drop("_holdout")
     test = flagged.where(F.col("_holdout")).drop("_holdout")
+    # Trees draw their samples by partition and place, so both must follow from the data alone.
+    parts = min(10_000, flagged.count() // 20_000 + 1)
+    train = train.repartition(parts, key).sortWithinPartitions(*needed)
     prep = feature_pipeline(train, columns)
     narrow = [label, "features"]
     tr = prep.transform(train).select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)

@@ -16,7 +16,7 @@ from lodgelake.config import shared_root
 from lodgelake.operators import merge
 from lodgelake.operators.cleaning import latest_listing_per_id
 from lodgelake.schemas import DATE_PARTITIONS, FEED_COLUMNS, FEED_SCHEMA, LISTING_COLUMNS
-from lodgelake.sources.catalog import point_view, publish_version, table_scan
+from lodgelake.sources.catalog import current_version, point_view, publish_version, table_scan
 from lodgelake.sources.files import compact_partitions, csv_scan
 
 
@@ -31,10 +31,11 @@ def compact_dataset(spark: SparkSession, name: str, source: str, root: str,
 
 
 def upsert_listing_snapshots(spark: SparkSession, name: str, root: str, incoming: DataFrame) -> DataFrame:
-    """Merge a listings scrape into the current-listings view ``name`` (created when
-    missing); returns the current rows after the merge."""
-    if spark.catalog.tableExists(name):
-        merged = merge.upsert_latest_listings(table_scan(spark, name), incoming)
+    """Merge a listings scrape into the current listings kept below ``root`` and point view
+    ``name`` at them (both created when missing); returns the current rows after the merge."""
+    current = current_version(spark, f"{root.rstrip('/')}/{name}")
+    if current:
+        merged = merge.upsert_latest_listings(spark.read.parquet(current), incoming)
     else:
         merged = latest_listing_per_id(incoming.select(*LISTING_COLUMNS))
     publish_version(spark, merged, f"{root.rstrip('/')}/{name}", name)
@@ -104,7 +105,7 @@ class PerformanceStore:
         n = self.increment()
         facts = table_scan(self.spark, self.facts)
         pairs = table_scan(self.spark, self.pairs)
-        new_facts = merge.new_review_facts(facts.select("id"), increment).where(F.col("listing_id").isNotNull())
+        new_facts = merge.new_review_facts(facts.select("id"), increment)
         new_facts = new_facts.checkpoint()
         delta, new_pairs = merge.activity_delta(new_facts, pairs)
         new_pairs = new_pairs.checkpoint()

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelake.config import shared_root, work_path
 from lodgelake.operators import approx, cleaning, quality, text
 from lodgelake.plans.silver import silver_frame
+from lodgelake.sources.catalog import write_version
 from lodgelake.sources.files import read_table
 
 
 def quarantine_bad_reviews(spark: SparkSession, data_dir: str, bronze_path: str | None = None,
                            quarantine_path: str | None = None) -> DataFrame:
     """Write passing review rows to bronze and failing rows, with the first rule they
-    break, to a quarantine folder; returns the quarantine folder's rows."""
+    break, to a quarantine folder; returns the quarantined rows.  Each run's output replaces
+    the last run's as the current version of its folder."""
     flagged = quality.review_reasons(read_table(spark, data_dir, "reviews"),
                                      read_table(spark, data_dir, "listings"))
     # Judge every row once, then write both outputs from the stored result.
@@ -21,9 +23,8 @@ def quarantine_bad_reviews(spark: SparkSession, data_dir: str, bronze_path: str
     flagged = flagged.checkpoint()
     bronze_path = bronze_path or work_path(spark, "bronze_reviews")
     quarantine_path = quarantine_path or work_path(spark, "quarantine_reviews")
-    quality.passed_rows(flagged).write.mode("append").parquet(bronze_path)
-    quality.quarantined_rows(flagged).write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    write_version(quality.passed_rows(flagged), bronze_path)
+    return spark.read.parquet(write_version(quality.quarantined_rows(flagged), quarantine_path))
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -52,17 +55,42 @@ def point_view(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {_check_name(name)} AS SELECT * FROM parquet.`{path}`")
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The last complete version folder below ``root``, found from files alone, or None.
+
+    A new process with an empty catalog finds what an earlier one wrote.
+    """
+    try:
+        log = spark.read.schema("number long, folder string").parquet(f"{root.rstrip('/')}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = log.orderBy(F.desc("number"), "folder").first()
+    return f"{root.rstrip('/')}/{last['folder']}" if last else None
+
+
+def write_version(df: DataFrame, root: str, partition_by=None) -> str:
+    """Write ``df`` to a new version folder below ``root`` and record it as the current one.
+
+    The record is written last, so a run that dies leaves the version before it current.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    folder = f"v-{uuid.uuid4().hex}"
+    w = df.write.mode("error")
+    (w.partitionBy(*partition_by) if partition_by else w).parquet(f"{root}/{folder}")
+    log = spark.createDataFrame([(time.time_ns(), folder)], "number long, folder string")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return f"{root}/{folder}"
+
+
 def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by=None) -> str:
     """Write ``df`` to a new version folder below ``root`` and point view ``name`` at it.
 
     ``df`` may read the current version of ``name``: the new files go elsewhere and the
     swap happens only once they are complete.  Returns the new folder.
     """
-    path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    w = df.write.mode("error")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    path = write_version(df, root, partition_by)
     point_view(spark, name, path)
     return path
 

@@ -141,7 +141,7 @@ def csv_chunks(df: DataFrame, path: str, rows: int = 1000, order_by: Sequence[st
     """Export ``df`` as consecutive CSV files of at most ``rows`` rows, each with a header.
 
     File k holds rows k*rows+1 .. (k+1)*rows of the ``order_by`` order and lies in folder
-    ``chunk=<k, zero-padded>``, so paths sort in chunk order.  Each chunk is written by
+    ``chunk=<k, zero-padded>``; file names are unique and sort in chunk order too.  Each chunk is written by
     one task, in line order.
     """
     order_by = list(order_by or df.columns)
@@ -149,7 +149,9 @@ def csv_chunks(df: DataFrame, path: str, rows: int = 1000, order_by: Sequence[st
     chunk = F.floor(F.col("_pos") / rows).cast("bigint")
     out = placed.withColumn("_chunk", chunk).withColumn("_line", (F.col("_pos") % rows).cast("int"))
     out = out.withColumn("chunk", F.lpad(F.col("_chunk").cast("string"), 12, "0"))
-    out = out.repartition("_chunk").sortWithinPartitions("chunk", "_line")
+    # One task per chunk, numbered like it, so that the files' own names sort in chunk order.
+    chunks = -(-out.count() // rows) or 1
+    out = out.repartitionById(chunks, F.col("_chunk").cast("int")).sortWithinPartitions("chunk", "_line")
     csv_writer(out.select(*df.columns, "chunk")).mode("overwrite").partitionBy("chunk").csv(path)
 
 
