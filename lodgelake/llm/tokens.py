@@ -33,7 +33,7 @@ class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does with
     the strings of special tokens read as ordinary text."""
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -42,6 +42,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = self.dtype.char
         self._remembered = remembered
+        self._met = bytearray(1 << 23)
         self._after_space: dict[str, bytes] = {}
         self._alone: dict[str, bytes] = {}
         self._byte_letters = dict(enumerate(_byte_letters()))
@@ -98,8 +99,13 @@ class TextEncoder:
                 found[i] = new[piece] = new.get(piece) or self._learn(piece)
                 i = found.index(None, i)
             found.pop()
-            if len(known) < self._remembered:  # the pieces met first are the frequent ones
-                known.update(new)
+            if len(known) < self._remembered:  # most pieces never come again, so only the second time counts
+                met = self._met
+                for piece, ids in new.items():
+                    slot = hash(piece) & 0x7FFFFF
+                    if met[slot]:
+                        known[piece] = ids
+                    met[slot] = 1
         return np.frombuffer((self._full(first) if first else b"") + b"".join(found), self.dtype)
 
 
