@@ -45,6 +45,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: i
             if rows:
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        encoder(tokenizer).forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pieces, _PIECES)
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SPACES = (9, 10, 11, 12, 13, 32)
 
 _rng = np.random.Generator(np.random.PCG64(20110101))

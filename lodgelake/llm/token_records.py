@@ -83,6 +83,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
                 out.write(record)
                 offsets.append(offsets[-1] + len(record))
                 tokens += len(ids) + 1
+        encoder(tokenizer).forget()
         if out:
             out.close()
             with store.open_output_stream(f"{root}/{name}.index") as index:

@@ -108,6 +108,12 @@ class TextEncoder:
                     met[slot] = 1
         return np.frombuffer((self._full(first) if first else b"") + b"".join(found), self.dtype)
 
+    def forget(self) -> None:
+        """Let the remembered pieces go; tasks do so at their end, so that idle workers stay small."""
+        self._after_space.clear()
+        self._alone.clear()
+        self._met = bytearray(len(self._met))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
