@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelake.plans import bronze, export, gold, quality, reports, silver
+from lodgelake.plans import bronze, export, gold, quality, reports, silver, trends
 
-# Job name -> function of (spark, folder holding listings, reviews and neighbourhoods).
+# Job name -> function of (spark, folder holding listings, listing_scrapes, reviews and neighbourhoods).
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_listings": reports.clean_listings,
     "latest_listing_per_id": reports.latest_listing_per_id,
@@ -29,6 +29,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "occupancy_by_segment": reports.occupancy_by_segment,
     "superhost_premium": reports.superhost_premium,
     "listing_review_velocity": reports.listing_review_velocity,
+    "listing_history": trends.listing_history,
+    "reviews_with_price_at_time": trends.reviews_with_price_at_time,
+    "neighbourhood_price_index": trends.neighbourhood_price_index,
+    "price_change_response": trends.price_change_response,
+    "demand_forecast": trends.demand_forecast,
+    "comparable_listing_prices": trends.comparable_listing_prices,
     "build_silver_joined": silver.build_silver_joined,
     "build_silver_deduplicated": silver.build_silver_deduplicated,
     "publish_listing_summary": gold.publish_listing_summary,

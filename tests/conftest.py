@@ -51,7 +51,7 @@ def sf_mid(data_root) -> str:
 def duck(sf_dir: str):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ["listings", "reviews", "neighbourhoods"]:
+    for t in ["listings", "listing_scrapes", "reviews", "neighbourhoods"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
 
