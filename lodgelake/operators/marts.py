@@ -16,11 +16,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelake.functions.parsing import month_start, parse_money, parse_percent, zero_fill
+from lodgelake.functions.parsing import month_start, parse_money, parse_percent, review_day, zero_fill
 from lodgelake.operators.cleaning import (
     LATEST_LISTING_SQL,
     LISTING_GRAIN_CTE,
     REVIEW_FACTS_CTE,
+    day_sql,
     latest_listing_per_id,
     money_sql,
     percent_sql,
@@ -306,11 +307,14 @@ def listing_review_velocity(grain: DataFrame, reviews: DataFrame, days: int = 36
     """Reviews per listing in the ``days`` up to the latest review day in the data, against
     the ``days`` before that: listings gaining or losing demand.
 
-    The anchor (latest valid review day) is one scalar; per-listing counts are a single
+    Reviews dated after the day they arrived are ignored, so one mistyped year cannot move the
+    window.  The anchor comes from a scan of two narrow columns; per-listing counts are a single
     aggregation of the de-duplicated reviews, joined to the listing grain afterwards.
     """
-    facts = review_facts(reviews).where(F.col("day").isNotNull() & F.col("listing_id").isNotNull())
-    anchor = facts.agg(F.max("day")).first()[0]
+    arrived = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    dated = reviews.where(F.col("listing_id").isNotNull() & (review_day("date") <= arrived))
+    facts = review_facts(dated)
+    anchor = dated.agg(F.max(review_day("date"))).first()[0]
     if anchor is None:
         return grain.select(
             "id", "neighbourhood_cleansed", "room_type", F.lit(0).cast("bigint").alias("recent_reviews"),
@@ -522,8 +526,11 @@ SELECT room_type, superhost, count(*) AS listings, avg(price) FILTER (WHERE pric
   avg(rating) FILTER (WHERE rating > 0 AND rating <= 10) AS mean_rating
 FROM b GROUP BY 1, 2"""
 
-LISTING_REVIEW_VELOCITY_SQL = f"""WITH {LISTING_GRAIN_CTE}, {REVIEW_FACTS_CTE},
-v AS (SELECT listing_id, day FROM facts WHERE day IS NOT NULL AND listing_id IS NOT NULL),
+LISTING_REVIEW_VELOCITY_SQL = f"""WITH {LISTING_GRAIN_CTE},
+dated AS (SELECT id, listing_id, {day_sql('date')} AS day, arrived_at, source_file FROM reviews
+  WHERE listing_id IS NOT NULL AND {day_sql('date')} <= CAST(timezone('UTC', arrived_at) AS DATE)),
+v AS (SELECT listing_id, day FROM dated
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, source_file) = 1),
 a AS (SELECT max(day) AS anchor FROM v),
 per AS (SELECT listing_id,
     count(*) FILTER (WHERE anchor - day < 365) AS recent_reviews,

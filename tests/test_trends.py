@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lodgelake.operators import planning, scrapes
+from lodgelake.operators import marts, planning, scrapes
 from lodgelake.plans import trends
 
 SCRAPE = "id long, last_scraped string, neighbourhood_cleansed string, room_type string, price string, availability_365 long"
@@ -86,3 +86,10 @@ def test_comparables_leave_out_the_listing_itself_but_not_its_equals(spark):
     out = planning.comparable_listing_prices(spark.createDataFrame(rows, GRAIN)).orderBy("id").collect()
     assert [tuple(r) for r in out] == [
         (1, 50.0, 2, 65.0, -15.0), (2, 50.0, 2, 65.0, -15.0), (3, 80.0, 2, 50.0, 30.0), (4, 70.0, 0, None, None), (5, 10.0, 0, None, None)]
+
+
+def test_a_review_dated_in_the_future_does_not_move_the_velocity_window(spark):
+    grain = spark.createDataFrame([(1, "Old Town", "Private room")], "id long, neighbourhood_cleansed string, room_type string")
+    reviews = spark.createDataFrame(
+        [review(1, 1, "2025-12-01"), review(2, 1, "2025-11-01"), review(3, 1, "2024-11-01"), review(4, 1, "2203-01-01")], REVIEW)
+    assert [tuple(r)[3:] for r in marts.listing_review_velocity(grain, reviews).collect()] == [(2, 1, 1, 2.0)]
