@@ -39,6 +39,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._tokenize = self._tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = self.dtype.char
         self._remembered = remembered
@@ -58,7 +59,7 @@ class TextEncoder:
         if space == self._space and letters in self._after_space:
             return self._after_space[letters]
         mapped = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self._byte_letters)
-        return array(self._code, [t.id for t in self._tokenizer.model.tokenize(space + mapped)]).tobytes()
+        return array(self._code, [t.id for t in self._tokenize(space + mapped)]).tobytes()
 
     def _short(self, text: str) -> bytes:
         if text not in self._alone:
@@ -67,6 +68,8 @@ class TextEncoder:
 
     def _learn(self, piece: str) -> bytes:
         """Ids of a piece that follows a space."""
+        if piece.isalpha() and piece.isascii():
+            return self._word(piece, self._space)
         plain = _PLAIN.fullmatch(piece)
         if not plain:
             return self._full(" " + piece)
