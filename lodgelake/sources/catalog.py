@@ -99,10 +99,11 @@ def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, path: str)
     """Store ``df`` as a catalog table bucketed and sorted by ``key`` and read it back.
 
     A join on ``key`` against this table shuffles only the other side, which is what a
-    stream joining each micro-batch to a large static table needs.
+    stream joining each micro-batch to a large static table needs.  Rows are dealt to
+    their buckets before the write, so each bucket is one file.
     """
     (
-        df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+        df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
         .option("path", path).saveAsTable(_check_name(name))
     )
     return table_scan(df.sparkSession, name)

@@ -89,3 +89,29 @@ def test_counts_by_listing_count_ids_once_and_track_latest_arrival(spark, tmp_di
     got = sorted((r["listing_id"], r["reviews"], str(r["last_arrival"]))
                  for r in streams.review_counts_by_listing_table(spark, out).collect())
     assert got == [(1, 2, "2024-01-06 00:00:00"), (2, 1, "2024-01-03 00:00:00")]
+
+
+def test_file_with_an_old_date_is_taken_once(spark, tmp_dir):
+    feed, out, ck = f"{tmp_dir}/feed", f"{tmp_dir}/bronze", f"{tmp_dir}/ck"
+    write_feed(feed, "reviews_0.csv", [(1, 10, "2024-01-01", 5, "a", "x")], time.time() - 100)
+    streams.stream_reviews_bronze(spark, feed, out, ck, day="2026-06-01", timeout=300)
+    write_feed(feed, "archive.csv", [(1, 11, "2024-01-01", 5, "a", "y")], 0)
+    for _ in range(2):
+        streams.stream_reviews_bronze(spark, feed, out, ck, day="2026-06-01", timeout=300)
+    assert rows_of(spark, out) == [(1, 10, "x"), (1, 11, "y")]
+
+
+def test_counts_do_not_depend_on_files_per_batch(spark, tmp_dir):
+    feed, now = f"{tmp_dir}/feed", time.time() - 100
+    for i in range(4):  # each file repeats a review of the one before
+        write_feed(feed, f"reviews_{i}.csv", [(1, i, f"2024-0{i + 1}-01", 5, "a", "x"), (1, i + 1, "2024-01-01", 5, "a", "x")], now + i)
+    results = []
+    for size in (1, 50):
+        out = f"{tmp_dir}/{size}"
+        streams.stream_monthly_review_counts(spark, feed, f"{out}/months", f"{out}/ck1", files_per_trigger=size, timeout=300)
+        streams.stream_review_counts_by_listing(spark, feed, f"{out}/listings", f"{out}/ck2", files_per_trigger=size, timeout=300)
+        results.append((
+            sorted((str(r["month"]), r["reviews"]) for r in streams.monthly_review_counts_table(spark, f"{out}/months").collect()),
+            [(r["listing_id"], r["reviews"]) for r in streams.review_counts_by_listing_table(spark, f"{out}/listings").collect()]))
+    assert results[0] == results[1]
+    assert results[0] == ([("2024-01-01", 5), ("2024-02-01", 1), ("2024-03-01", 1), ("2024-04-01", 1)], [(1, 5)])
