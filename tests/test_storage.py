@@ -3,6 +3,7 @@
 import glob
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from lodgelake.plans import bronze, maintenance
@@ -121,14 +122,15 @@ class _FakeReader:
     def __init__(self):
         self.calls = []
 
-    def jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
-             properties=None):
-        self.calls.append(dict(url=url, table=table, column=column, lower=lowerBound, upper=upperBound,
-                               parts=numPartitions, props=properties))
+    def jdbc(self, url, table, predicates=None, properties=None):
+        self.calls.append(dict(url=url, table=table, predicates=predicates, props=properties))
         return self
 
-    def first(self):
-        return {"lo": 10, "hi": 3000000000}
+    def collect(self):
+        query = self.calls[-1]["table"]
+        con = duckdb.connect()
+        con.sql("CREATE TABLE listings AS SELECT unnest([1, 2, 3, 4, 5, 3000000000, 3000000000, NULL]) AS id")
+        return [{"top": top} for top, in con.sql(f"SELECT top FROM {query}").fetchall()]
 
 
 class _FakeSpark:
@@ -136,13 +138,12 @@ class _FakeSpark:
         self.read = _FakeReader()
 
 
-def test_jdbc_read_splits_by_id_range_over_connections():
+def test_jdbc_read_shares_rows_out_over_connections():
     spark = _FakeSpark()
     db = JdbcDatabase("jdbc:postgresql://db/lodging", user="etl", password="made-up-secret")
-    db.read(spark, "listings", partition_column="id", num_partitions=8)
-    bounds, scan = spark.read.calls
-    assert "MIN(id)" in bounds["table"] and "MAX(id)" in bounds["table"]
-    assert (scan["column"], scan["lower"], scan["upper"], scan["parts"]) == ("id", 10, 3000000001, 8)
+    db.read(spark, "listings", partition_column="id", num_partitions=3)
+    _, scan = spark.read.calls
+    assert scan["predicates"] == ["id <= 3 OR id IS NULL", "id > 3 AND id <= 5", "id > 5"]
     assert scan["props"]["password"] == "made-up-secret" and "made-up-secret" not in repr(db)
     db.read(spark, "listings")
-    assert spark.read.calls[-1]["column"] is None
+    assert spark.read.calls[-1]["predicates"] is None
