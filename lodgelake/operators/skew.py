@@ -2,7 +2,7 @@
 
 A listing can hold a large share of all reviews.  Before joining review-scale rows on
 ``listing_id``, the hot keys are found with a frequent-items summary (at most 1/support
-candidates, each counted exactly through a broadcast semi-join).  Rows of a hot key are
+candidates, each counted exactly through a broadcast join).  Rows of a hot key are
 spread over several salt buckets by a hash of a per-row column; the few rows on the other
 side for that key are repeated once per bucket.  Keys that are not hot keep bucket 0, so
 the rest of the join is an ordinary equi-join.
@@ -12,31 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A candidate needs this share of the rows to be considered.
+# Largest share of all rows that one key may send to one salt bucket.
 HOT_SUPPORT = 0.001
 
-# Rows per salt bucket of a hot key; a key with fewer rows is not split.
-BUCKET_ROWS = 1_000_000
 
-# Upper bound on buckets for one key.
-MAX_BUCKETS = 4096
+def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> DataFrame:
+    """Keys of ``df`` holding more than the share ``support`` of its rows, with the number of
+    buckets that brings each bucket down to that share.
 
-
-def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT, bucket_rows: int = BUCKET_ROWS,
-             max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Keys of ``df`` holding at least ``bucket_rows`` rows, with their bucket count.
-
-    At most 1/support rows: every key above ``support`` of the rows is a candidate, and
-    candidates are counted exactly.
+    At most 1/support rows whose buckets add up to at most 2/support, at every size of
+    ``df``: every key above the share is a candidate, and candidates are counted exactly.
     """
-    keys = df.select(F.col(key).alias("_hk")).where(F.col("_hk").isNotNull())
-    cands = keys.stat.freqItems(["_hk"], support).select(F.explode("_hk_freqItems").alias("_hk"))
-    counted = keys.join(F.broadcast(cands), "_hk", "left_semi").groupBy("_hk").agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.least(F.lit(max_buckets), F.ceil(F.col("_n") / F.lit(bucket_rows))).cast("int")
-    return counted.where(F.col("_n") >= bucket_rows).select("_hk", buckets.alias("_buckets"))
+    keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    cands = keys.stat.freqItems(["_k"], support).select(F.explode("_k_freqItems").alias("_hk"))
+    # Rows of all other keys share the group of the NULL candidate, so the sum is the total.
+    counted = keys.join(F.broadcast(cands), F.col("_k") == F.col("_hk"), "left").groupBy("_hk").agg(F.count(F.lit(1)).alias("_n"))
+    share = F.col("_n") / F.sum("_n").over(Window.partitionBy(F.lit(0)))
+    return (
+        counted.select("_hk", F.ceil(share / F.lit(support)).cast("int").alias("_buckets"))
+        .where(F.col("_hk").isNotNull() & (F.col("_buckets") > 1))
+    )
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, spread: Sequence[str],

@@ -40,7 +40,7 @@ def test_reviews_take_the_scrape_of_their_day_also_when_the_listing_is_split(spa
     reviews = spark.createDataFrame(
         [review(1, 1, "2024-12-31"), review(2, 1, "2025-01-31"), review(3, 1, " 2025-02-01 "), review(4, None, "2025-02-02"),
          review(5, 1, "2025-02-30"), review(6, 2, "2025-02-02")], REVIEW)
-    for options in ({}, {"bucket_rows": 1}):
+    for options in ({}, {"support": 0.01}):
         rows = scrapes.reviews_with_price_at_time(reviews, seen, **options).orderBy("review_id").collect()
         assert [(r.review_id, r.last_scraped, r.price, r.comments) for r in rows] == [
             (2, "2025-01-01", 50.0, ""), (3, "2025-02-01", 60.0, "")]
