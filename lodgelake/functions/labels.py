@@ -31,8 +31,3 @@ def holdout_flag(key: str | Column, seed: int = 42) -> Column:
     c = F.col(key) if isinstance(key, str) else key
     prefix = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string"))), 1, 4)
     return prefix >= F.lit(TRAIN_PREFIX_BOUND)
-
-
-def holdout_sql(key: str, seed: int = 42) -> str:
-    """The same split as :func:`holdout_flag`, as SQL text valid in Spark and DuckDB."""
-    return f"substr(md5(concat('{seed}:', CAST({key} AS VARCHAR))), 1, 4) >= '{TRAIN_PREFIX_BOUND}'"

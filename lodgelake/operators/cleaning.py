@@ -50,37 +50,6 @@ def require_columns(df: DataFrame, columns: Iterable[str] = REQUIRED_LISTING_COL
     return df if cond is None else df.where(cond)
 
 
-# Zero defaults of the numeric listing columns.
-NUMERIC_DEFAULTS = {
-    "price": 0.0, "cleaning_fee": 0.0, "security_deposit": 0.0, "extra_people": 0.0,
-    "host_response_rate": 0.0, "review_scores_rating": 0.0, "reviews_per_month": 0.0,
-    "accommodates": 0, "bedrooms": 0.0, "beds": 0.0, "availability_365": 0,
-    "latitude": 0.0, "longitude": 0.0,
-}
-
-# Target types of the numeric listing columns that are not money or percentages.
-LISTING_TYPES = {
-    "review_scores_rating": "double", "reviews_per_month": "double", "bedrooms": "double",
-    "beds": "double", "latitude": "double", "longitude": "double",
-    "accommodates": "int", "availability_365": "int",
-}
-
-
-def project_listings(df: DataFrame) -> DataFrame:
-    """Keep the 17 listing columns the silver table uses."""
-    return df.select(*CLEAN_LISTING_COLUMNS)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> DataFrame:
-    """Cast columns in one projection; values that do not convert become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def fill_numeric(df: DataFrame, defaults: Mapping[str, float] = NUMERIC_DEFAULTS) -> DataFrame:
-    """Replace NULL (and NaN, for doubles) with the given defaults."""
-    return df.fillna(dict(defaults))
-
-
 def clean_listings(listings: DataFrame, fill_price: bool = True) -> DataFrame:
     """Typed, filled listing rows as the silver table expects them, one per kept raw row.
 

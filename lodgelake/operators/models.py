@@ -70,18 +70,6 @@ def train_test_split(df: DataFrame, key: str | None, seed: int = SEED, train: fl
     return flagged.where(~F.col("_holdout")).drop("_holdout"), flagged.where(F.col("_holdout")).drop("_holdout")
 
 
-def count_vectorize(df: DataFrame, input_col: str = "filtered", output_col: str = "features",
-                    vocab: int = VOCABULARY_SIZE) -> DataFrame:
-    """Raw term counts over a vocabulary of the ``vocab`` most frequent terms."""
-    model = CountVectorizer(inputCol=input_col, outputCol=output_col, vocabSize=vocab, minDF=1.0).fit(df)
-    return model.transform(df)
-
-
-def score(model, df: DataFrame) -> DataFrame:
-    """Apply a fitted model; adds a double ``prediction`` column."""
-    return model.transform(df)
-
-
 def rmse(scored: DataFrame, label: str, prediction: str = "prediction") -> float:
     """Root mean squared error of a prediction column."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(scored)

@@ -39,6 +39,3 @@ SILVER_COLUMNS = SILVER_REVIEW_COLUMNS + CLEAN_LISTING_COLUMNS
 # Columns added when a dataset lands in bronze.
 STAMP_COLUMNS = ["processing_date", "year", "month", "day"]
 DATE_PARTITIONS = ["year", "month", "day"]
-
-# Money columns and the rest of the numeric columns the cleaning fills with zero.
-MONEY_COLUMNS = ["price", "cleaning_fee", "security_deposit", "extra_people"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def parquet_scan(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
-    """Read a Parquet dataset, recovering partition columns from ``key=value`` folders."""
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
-
-
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
              na_values: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with a header line and quoted, possibly multi-line fields.
@@ -109,11 +100,6 @@ def read_date_range(spark: SparkSession, path: str, first: dt.date | str, last:
     return df.where(cond)
 
 
-def target_file_count(bytes_in: int, target_bytes: int) -> int:
-    """Number of files of about ``target_bytes`` for ``bytes_in`` bytes."""
-    return max(1, math.ceil(bytes_in / max(1, target_bytes)))
-
-
 def global_positions(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """``df`` with a 0-based ``name`` column numbering rows in ``order_by`` order.
 

@@ -91,22 +91,14 @@ def test_salted_join_equals_plain_join(spark, sf_mid):
     from lodgelake.operators.skew import hot_keys
     from lodgelake.sources.files import read_table
     listings, reviews = read_table(spark, sf_mid, "listings"), read_table(spark, sf_mid, "reviews")
-    hot = hot_keys(reviews, "listing_id", bucket_rows=100).collect()
+    hot = hot_keys(reviews, "listing_id", support=0.01).collect()
     assert hot and max(r["_buckets"] for r in hot) > 1
-    salted = cleaning.silver_joined(listings, reviews, bucket_rows=100)
+    salted = cleaning.silver_joined(listings, reviews, support=0.01)
     plain = cleaning.silver_joined(listings, reviews, split_hot=False)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
-def test_cleaning_steps_compose(spark):
-    rows = [listing(id=1, bedrooms=None, review_scores_rating=float("nan"))]
-    df = spark.createDataFrame(rows, LISTING_SCHEMA)
-    out = cleaning.fill_numeric(cleaning.cast_columns(df)).collect()[0]
-    assert out["bedrooms"] == 0.0 and out["review_scores_rating"] == 0.0
-    assert cleaning.project_listings(cleaning.clean_listings(df)).columns == CLEAN_LISTING_COLUMNS
-
-
 def test_search_by_neighbourhood_list_and_recommend(spark):
     from lodgelake.operators import marts
     rows = [listing(id=1, price="$80", neighbourhood_cleansed="Ravois", review_scores_rating=9.0),
