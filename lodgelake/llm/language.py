@@ -2,7 +2,7 @@
 
 A few thousand labelled texts fit the model: each language's normalised vectors are clustered into
 several centroids. A text gets the language of the centroid with the highest cosine, and is
-rejected if even that one is farther away than any text the model was fitted on.
+rejected if even that one is farther away than from 99 of 100 labelled texts cut to about its length.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.llm.textarrays import blocks
 
 DIMENSIONS = 4096
+LENGTHS = 2 ** np.arange(2, 10)
 _ROWS = 256
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -42,17 +44,22 @@ def ngram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Centroids as rows, the language of each, term weights, and the lowest cosine that is accepted."""
+    """Centroids as rows, the language of each, term weights, and the lowest cosine that is accepted
+    for texts of at least as many bytes as each of LENGTHS."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    min_cosine: float
+    min_cosines: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.idf
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
+    def accepted_from(self, sizes: np.ndarray) -> np.ndarray:
+        """The lowest accepted cosine of texts of ``sizes`` bytes; shorter than LENGTHS, any will do."""
+        return np.append(0.0, self.min_cosines)[np.searchsorted(LENGTHS, sizes, "right")]
+
 
 def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     """Centroids of unit vectors by cosine k-means; starts from vectors far from each other."""
@@ -67,6 +74,20 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def lowest_cosines(model: LanguageModel, beginnings: list[bytes], share: float = 0.01) -> np.ndarray:
+    """For each of LENGTHS, the cosine that all but ``share`` of the texts reach when cut to that length.
+
+    Short texts have low cosines in any language. Cutting longer ones gives every length enough
+    texts, so that no single odd text sets its limit.
+    """
+    limits = [0.0]
+    for size in LENGTHS:
+        cut = pa.array([b[:size].decode(errors="ignore") for b in beginnings if len(b) >= size], pa.string())
+        cosines = [(model.vectors(counts) @ model.centroids.T).max(axis=1) for _, counts in ngram_counts(cut)]
+        limits.append(float(np.quantile(np.concatenate(cosines), share)) if cosines else limits[-1])
+    return np.array(limits[1:])
+
+
 def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, centroids: int = 4) -> LanguageModel:
     """Fit on about ``texts_per_language`` rows of each ``lang``, picked by a hash of their text.
 
@@ -83,13 +104,15 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, cent
         for batch in batches:
             for first, counts in ngram_counts(batch["text"]):
                 packed = [row.astype(np.uint16).tobytes() for row in np.minimum(counts, 65535)]
-                yield pa.RecordBatch.from_arrays([batch["lang"][first : first + len(counts)], pa.array(packed, pa.binary())], names=["lang", "counts"])
+                lang, beginning = (batch[c][first : first + len(counts)] for c in ("lang", "beginning"))
+                yield pa.RecordBatch.from_arrays([lang, beginning, pa.array(packed, pa.binary())], names=["lang", "beginning", "counts"])
 
-    rows = known.where(picked).mapInArrow(counted, "lang string, counts binary").toArrow()
+    sample = known.where(picked).withColumn("beginning", F.substring(F.col("text").cast("binary"), 1, int(LENGTHS[-1])))
+    rows = sample.mapInArrow(counted, "lang string, beginning binary, counts binary").toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, 0.0)
+    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(len(LENGTHS)))
     vectors = model.vectors(counts)
     for lang in sorted(sizes):
         if (langs == lang).any():
@@ -97,7 +120,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, cent
             model.centroids = np.vstack([model.centroids, own])
             model.languages += [lang] * len(own)
     if len(vectors):
-        model.min_cosine = float((vectors @ model.centroids.T).max(axis=1).min()) / 2
+        model.min_cosines = lowest_cosines(model, rows["beginning"].to_pylist())
     return model
 
 
@@ -124,9 +147,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
                     best[first : first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
             place[~batch["has_letter"].to_numpy(zero_copy_only=False)] = -1
             best[place < 0] = 0
+            least = model.accepted_from(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([
                 batch["row"], pa.array([model.languages[i] if i >= 0 else "und" for i in place], pa.string()),
-                pa.array(best), pa.array((place < 0) | (best < model.min_cosine))], names=["row", "lang_pred", "score", "rejected"])
+                pa.array(best), pa.array((place < 0) | (best < least))], names=["row", "lang_pred", "score", "rejected"])
 
     found = wanted.mapInArrow(identify, kind)
     return found.select("row.*", "lang_pred", "score", "rejected")

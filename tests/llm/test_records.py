@@ -161,6 +161,30 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert {r["lang_pred"] for r in language.identify_languages(docs, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_texts_of_unlearned_languages_are_rejected(spark, data_root, size):
+    docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    held_out = language.held_out(F.col("doc_id"))
+    model = language.fit_language_model(docs.where(~held_out))
+    unlearned = [
+        "To jest krótki tekst po polsku.", "Tämä on lyhyt suomenkielinen teksti.", "Это короткий русский текст.", "これは短い日本語の文章です。",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine karşı "
+        "kardeşlik zihniyeti ile hareket etmelidirler.",
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza e devono "
+        "agire gli uni verso gli altri in spirito di fratellanza.",
+        "9f86d081884c7d659a2feaa0c55ad015",  # a made-up hex string
+    ]
+    rows = spark.createDataFrame([(text,) for text in unlearned], "text string")
+    assert [r["text"] for r in language.identify_languages(rows, model, ["text"]).where("not rejected").collect()] == []
+    known = docs.where(held_out & F.col("text").rlike(r"\p{L}"))
+    for some in (known, known.where("length(text) < 64")):
+        rejected = [r["rejected"] for r in language.identify_languages(some, model, ["doc_id"]).collect()]
+        assert sum(rejected) <= 0.01 * len(rejected)
+
+
 def test_quality_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").withColumnRenamed("quality", "label")
