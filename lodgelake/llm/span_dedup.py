@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.llm.tables import store
-from lodgelake.llm.textarrays import blocks, mix, power_tables, words
+from lodgelake.llm.textarrays import blocks, low_points, mix, power_tables, words
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 LONG_SENTENCE = 15
+LONG_WORD = 48
 
 
 def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -24,9 +25,10 @@ def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
 
     A sentence ends at a line end or at white space after a full stop, exclamation or question mark.
     One of more than LONG_SENTENCE words, as in tables and lists, is cut further after words that
-    their hash picks, so that equal stretches are cut alike wherever they begin.
+    their hash picks, so that equal stretches are cut alike wherever they begin. Where few words are
+    picked, as in one word repeated, words of locally lowest hash end a piece too, so none is longer.
     """
-    hashes, starts = words(offsets, data)
+    hashes, starts = words(offsets, data, LONG_WORD)
     if not len(starts):
         return hashes, starts, starts, np.zeros(len(offsets), np.int64)
     ends = _SPACE[data]
@@ -37,6 +39,10 @@ def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
     picked = (hashes[:-1] % np.uint64(8) == 0) & np.repeat(counts > LONG_SENTENCE, counts)[:-1]
     first = np.union1d(first, np.flatnonzero(picked) + 1)
     counts = np.diff(np.append(first, len(starts)))
+    long = np.flatnonzero(np.repeat(counts > LONG_SENTENCE, counts))
+    after = long[low_points(hashes[long], np.repeat(np.arange(len(first)), counts)[long], LONG_SENTENCE)] + 1
+    first = np.union1d(first, after[after < len(starts)])
+    counts = np.diff(np.append(first, len(starts)))
     place = (np.arange(len(starts)) - np.repeat(first, counts)).astype(np.uint64)
     return np.add.reduceat(mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), first), counts, starts[first], np.searchsorted(starts[first], offsets)
 
@@ -44,7 +50,8 @@ def sentences(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
 def repeated_sentences(docs: DataFrame, run: int, min_words: int) -> DataFrame:
     """(doc_id, version, covered): sentences covered by a run of sentences that occurred before.
 
-    From every sentence a run takes ``run`` sentences, or more until it has ``min_words`` words.
+    From every sentence, onward and back, a run takes ``run`` sentences, or more until it has
+    ``min_words`` words. Runs that go back reach the last sentences of a passage.
     ``docs`` has doc_id, text and version, a hash of the text. Occurrences are ordered by doc_id,
     version and place; null ids come first.
     """
@@ -57,8 +64,12 @@ def repeated_sentences(docs: DataFrame, run: int, min_words: int) -> DataFrame:
                 start = np.arange(len(hashes))
                 words_before = np.concatenate([[0], np.cumsum(counts)])
                 stop = np.maximum(start + run, np.searchsorted(words_before, words_before[start] + min_words))
-                start = start[stop <= begins[doc + 1]]
-                stop = stop[start]
+                onward = stop <= begins[doc + 1]
+                end = start + 1
+                begin = np.minimum(end - run, np.searchsorted(words_before, words_before[end] - min_words, "right") - 1)
+                back = begin >= begins[doc]
+                pairs = np.unique(np.concatenate([start[onward] * (len(hashes) + 1) + stop[onward], begin[back] * (len(hashes) + 1) + end[back]]))
+                start, stop = np.divmod(pairs, len(hashes) + 1)
                 up, down = power_tables(len(hashes))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
                 span = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
@@ -81,8 +92,8 @@ def repeated_sentences(docs: DataFrame, run: int, min_words: int) -> DataFrame:
 def remove_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 20) -> DataFrame:
     """(doc_id, text, removed): each text without the sentences that a repeated run covers.
 
-    From every sentence of every document, a run of ``run`` consecutive sentences counts, or of more
-    until it has ``min_words`` words; its first occurrence stays and the sentences of all others go. ``removed`` lists
+    From every sentence of every document, onward and back, a run of ``run`` consecutive sentences
+    counts, or of more until it has ``min_words`` words; its first occurrence stays and the sentences of all others go. ``removed`` lists
     their places in the text, from 0. Case and white space don't matter. Rows repeating doc_id and
     text are one document, so all or none of them lose a sentence. Null texts stay null, and texts
     of fewer sentences than a run stay whole.

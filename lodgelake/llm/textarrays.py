@@ -68,8 +68,46 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
-def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of a block, A-Z read as a-z, and the byte at which each begins."""
+def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest or highest of every ``width`` consecutive values."""
+    out = values[: len(values) - width + 1].copy()
+    for i in range(1, width):
+        pick(out, values[i : i + len(out)], out=out)
+    return out
+
+
+def low_points(values: np.ndarray, groups: np.ndarray, width: int) -> np.ndarray:
+    """Places whose value is the lowest of some ``width`` consecutive values of one group.
+
+    They depend on nearby values alone, and any ``width`` values of a group hold at least one.
+    """
+    if len(values) < width:
+        return np.zeros(0, np.int64)
+    inside = groups[width - 1 :] == groups[: len(groups) - width + 1]
+    lows = np.where(inside, _slide(np.minimum, values, width), np.uint64(0))
+    return np.flatnonzero(_slide(np.maximum, np.pad(lows, width - 1), width) == values)
+
+
+def _parts_of_long_words(starts: np.ndarray, data: np.ndarray, longest: int) -> np.ndarray:
+    """Where words of over ``longest`` bytes are cut: at characters that are low points by their hash."""
+    space = np.append(np.flatnonzero(_IS_SPACE[data]), len(data))
+    ends = np.minimum(space[np.searchsorted(space, starts)], np.append(starts[1:], len(data)))
+    long = np.flatnonzero(ends - starts > longest)
+    if not len(long):
+        return np.zeros(0, np.int64)
+    sizes = (ends - starts)[long]
+    at = np.arange(sizes.sum()) + np.repeat(starts[long] - np.cumsum(sizes) + sizes, sizes)
+    first = np.flatnonzero((data[at] & 0xC0) != 0x80)
+    place = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+    characters = mix(np.add.reduceat(mix(_BYTE[data[at]] + place.astype(np.uint64)), first))
+    return at[first[low_points(characters, np.repeat(long, sizes)[first], 8)]]
+
+
+def words(offsets: np.ndarray, data: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of a block, A-Z read as a-z, and the byte at which each begins.
+
+    Words of over ``longest`` bytes, as in scripts without spaces, count as several of up to 8 characters.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     space = _IS_SPACE[data]
@@ -79,6 +117,8 @@ def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts = np.flatnonzero(begins & ~space)
     if not len(starts):
         return np.zeros(0, np.uint64), starts
+    if longest is not None:
+        starts = np.union1d(starts, _parts_of_long_words(starts, data, longest))
     up, down = power_tables(len(data))
     values = np.add.reduceat(_BYTE[data] * up[: len(data)], starts) * down[starts]
     return mix(values), starts

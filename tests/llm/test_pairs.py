@@ -99,6 +99,24 @@ def test_later_copies_of_a_passage_go(spark):
     assert span_dedup.remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_copies_of_texts_without_sentences_go(spark):
+    # Made-up junk of few distinct words, and a text in a script without spaces.
+    texts = [f"{word} " * 60 for word in ("Heer", "Are", "To", "Wher", "Outi", "Eronan")] + ["one two " * 40]
+    texts += ["すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。人間は、理性と良心とを授けられており、"
+              "互いに同胞の精神をもって行動しなければならない。すべて人は、人種、皮膚の色、性、言語、宗教、政治上その他の意見によるいかなる差別をも受けない。"]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(100 + i, text) for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r["text"] for r in span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found[100 + i] for i in range(len(texts))} == {""}
+    assert found[len(texts) - 1] == texts[-1] and all(found[i] for i in range(len(texts)))
+
+
+def test_last_sentences_of_a_copy_go(spark):
+    passage = " ".join(" ".join(f"w{i}x{j}" for j in range(size)) + "." for i, size in enumerate((10, 10, 10, 3, 3)))
+    rows = [(1, passage), (2, passage), (3, f"{passage} Other words follow.")]
+    found = {r["doc_id"]: r["text"] for r in span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: passage, 2: "", 3: "Other words follow."}
+
+
 def edited(rng, text, edits):
     for _ in range(edits):
         at = rng.randrange(len(text))
