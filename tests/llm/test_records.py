@@ -141,6 +141,12 @@ def test_site_lines(spark):
     assert site_lines.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_a_site_of_few_pages(spark):
+    rows = [(i, f"own line {i}\nSite footer", "few.example") for i in range(9)]
+    found = site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: f"own line {i}" for i in range(9)}
+
+
 def test_site_lines_run_in_the_jvm(spark, sf_small, capsys):
     site_lines.drop_boilerplate_lines(spark.read.parquet(f"{sf_small}/documents.parquet")).explain()
     assert "Python" not in capsys.readouterr().out
