@@ -85,18 +85,33 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 100) -
 def successors(data: bytes, start: int, stop: int) -> dict[int, int]:
     """Offsets in [start, stop) that read as a record header, each with the offset after that record.
 
-    ``data`` begins at ``start`` and runs past ``stop`` by at least a header's length, or to the file's end.
+    ``data`` begins at ``start`` and holds the whole header of each record that begins before ``stop``.
     """
-    found, at = {}, data.find(MAGIC)
+    found, at, end = {}, data.find(MAGIC), -1
     while 0 <= at < stop - start:
-        end = data.find(b"\r\n\r\n", at, at + _HEADER_BYTES)
-        length = _LENGTH.search(data, at, end + 2) if end >= 0 else None
+        # Places before the same blank line share its search, so text full of such places stays cheap.
+        if end < at:
+            end, seen = data.find(b"\r\n\r\n", at), -1
+            if end < 0:
+                break
+        if seen < at:
+            length = _LENGTH.search(data, at, end + 2)
+            seen = length.start() if length else end
         if length:
             found[start + at] = start + end + 4 + int(length[1]) + 4
         at = data.find(MAGIC, at + 1)
     return found
 
 
+def _read_headers(data: pa.NativeFile, start: int, size: int) -> bytes:
+    """At least ``size`` bytes from ``start``, and on to the end of the last header that begins in them."""
+    text = data.read_at(size, start)
+    last = text.rfind(MAGIC)
+    while last >= 0 and text.find(b"\r\n\r\n", last) < 0 and (more := data.read_at(max(len(text), _HEADER_BYTES), start + len(text))):
+        text += more
+    return text
+
+
 def exits(found: dict[int, int], stop: int) -> dict[int, int]:
     """For each candidate, where its chain leaves the range; chains that break inside it are left out."""
     out: dict[int, int] = {}
@@ -117,7 +132,7 @@ def _range_entries(ranges: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 with archive.open_input_file(f"{root}/{row['file']}") as data:
-                    text = data.read_at(row["stop"] - row["start"] + _HEADER_BYTES, row["start"])
+                    text = _read_headers(data, row["start"], row["stop"] - row["start"] + len(MAGIC))
                 leave = exits(successors(text, row["start"], row["stop"]), row["stop"])
                 yield pa.RecordBatch.from_pydict({
                     "file": pa.array([row["file"]] * len(leave), pa.string()),
@@ -172,7 +187,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 16 << 20)
 
 def _read_record(data: pa.NativeFile, at: int) -> tuple[tuple, int]:
     """Parse the record at ``at``, hashing its payload piece by piece; also returns the next offset."""
-    head = data.read_at(_HEADER_BYTES, at)
+    head = _read_headers(data, at, _HEADER_BYTES)
     end = head.index(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head[:end].decode().split("\r\n")[1:])
     page = lambda name: int(fields[name][12:-1]) if fields.get(name, "<urn:x-page:>") != "<urn:x-page:>" else None

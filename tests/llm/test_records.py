@@ -125,6 +125,12 @@ def test_archives_round_trip(spark, range_bytes):
     assert found == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("range_bytes", [50_000, 16 << 20])
+def test_archives_with_long_urls(spark, range_bytes):
+    rows = [(i, "data:text/plain," + "x" * (70_000 * i), f"page {i}") for i in range(4)]
+    assert [(r[0], r[1], r[3]) for r in archive(spark, rows, range_bytes)] == [(i, 6, "response") for i in range(4)]
+
+
 def test_no_pages_no_records(spark):
     assert archive(spark, [], 1000) == []
 
