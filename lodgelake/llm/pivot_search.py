@@ -100,7 +100,8 @@ def top_inner_products(
     measured = store(rows.mapInArrow(with_distances, "vec_id long, v array<long>, away array<double>"), "pivot-table")
     queries = measured.where(query_filter)
     blocks = max(1, -(-queries.count() // block))
-    found = [_search(measured, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i), seen_ids, seen_vectors, len(table), k) for i in range(blocks)]
+    # Stored one by one, so that the driver holds one block of queries at a time.
+    found = [store(_search(measured, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i), seen_ids, seen_vectors, len(table), k), "matches") for i in range(blocks)]
     everything = found[0]
     for more in found[1:]:
         everything = everything.union(more)

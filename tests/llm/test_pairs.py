@@ -176,6 +176,15 @@ def test_nearest_vectors_match_brute_force(spark, sf_small, block):
     assert sorted(map(tuple, found.collect())) == sorted(brute_top(rows, 5))
 
 
+def test_each_block_of_queries_is_stored_before_the_next(spark, monkeypatch):
+    steps, search, store = [], pivot_search._search, pivot_search.store
+    monkeypatch.setattr(pivot_search, "_search", lambda *a: steps.append("search") or search(*a))
+    monkeypatch.setattr(pivot_search, "store", lambda *a: steps.append("store") or store(*a))
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, v array<long>")
+    pivot_search.top_inner_products(vectors, F.lit(True), k=2, block=3)
+    assert steps[steps.index("search") :] == ["search", "store"] * 3
+
+
 def test_nearest_vectors_odd_rows(spark):
     schema = "vec_id long, embedding array<float>"
     rows = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (4, None), (5, [1.0, None]),
