@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lodgelake.config import work_path
 from lodgelake.llm import (
-    decontamination, language, ngram_join, packing, pivot_search, quality_model, site_lines, span_dedup, token_records, warc,
+    decontamination, language, ngram_join, packing, periodic_runs, phrases, pivot_search, quality_model, site_lines, span_dedup,
+    token_records, warc, word_encoding,
 )
 from lodgelake.llm.tables import read_table, store
 
@@ -85,3 +86,27 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens."""
     return packing.pack_documents(
         read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that keep together best, per language."""
+    return phrases.find_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("under"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return periodic_runs.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.under")).alias("period"), F.expr("1000 * longest.length div -longest.under").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def words_encoded_and_decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of all documents and the text they stand for, as digests."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    encoded = word_encoding.encode_words(read_table(spark, sf_dir, "documents"), vocabulary)
+    return word_encoding.decode_pieces(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
