@@ -6,6 +6,8 @@ documents that hold benchmark texts go, and the rest is tokenized and packed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read like one of the labelled languages; the others are rejected."""
+    """Keep the documents that read like one of the labelled languages; the others are rejected.
+
+    Without a labelled document there is nothing to compare with, and every document stays.
+    """
     model = language.fit_language_model(docs.where(~language.held_out(F.col("doc_id"))))
+    if not model.languages:
+        logging.getLogger(__name__).warning("no document has a language label: none is rejected for its language")
+        return docs.select(COLUMNS)
     return language.identify_languages(docs, model, COLUMNS).where("not rejected").select(COLUMNS)
 
 

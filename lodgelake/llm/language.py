@@ -2,7 +2,7 @@
 
 A few thousand labelled texts fit the model: each language's normalised vectors are clustered into
 several centroids. A text gets the language of the centroid with the highest cosine, and is
-rejected if even that one is farther away than from 99 of 100 labelled texts cut to about its length.
+rejected if even that one is farther away than from 199 of 200 labelled texts cut to about its length.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.llm.textarrays import blocks
@@ -23,16 +23,23 @@ LENGTHS = 2 ** np.arange(2, 10)
 _ROWS = 256
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
-_LOWER[[9, 10, 11, 12, 13]] = 32
+_LOWER[[*range(65), *range(91, 97), *range(123, 128)]] = 32
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield (first row, counts) for runs of texts: how often each hashed byte trigram occurs."""
+    """Yield (first row, counts) for runs of texts: how often each hashed byte trigram occurs.
+
+    Digits, marks and white space between words count as one space, as they say more about a text's
+    style than about its language.
+    """
     for first, offsets, data in blocks(texts):
         for low in range(0, len(offsets) - 1, _ROWS):
             ends = offsets[low : low + _ROWS + 1]
             codes = _LOWER[data[ends[0] : ends[-1]]]
             rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            kept = np.ones(len(codes), bool)
+            kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32) | (rows[1:] != rows[:-1])
+            codes, rows = codes[kept], rows[kept]
             if len(codes) < 3:
                 yield first + low, np.zeros((len(ends) - 1, DIMENSIONS), np.float32)
                 continue
@@ -62,11 +69,11 @@ class LanguageModel:
 
 
 def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
-    """Centroids of unit vectors by cosine k-means; starts from vectors far from each other."""
-    chosen = [0]
-    while len(chosen) < min(count, len(vectors)):
-        chosen.append(int((vectors @ vectors[chosen].T).max(axis=1).argmin()))
-    centroids = vectors[chosen]
+    """Centroids of unit vectors by cosine k-means; starts from the means of equal shares of them.
+
+    Such a start leaves no centroid to a few odd texts, which texts of other languages may resemble.
+    """
+    centroids = np.stack([vectors[i::count].mean(axis=0) for i in range(min(count, len(vectors)))])
     for _ in range(rounds):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         sums = np.stack([vectors[nearest == i].sum(axis=0) if (nearest == i).any() else c for i, c in enumerate(centroids)])
@@ -74,7 +81,7 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
-def lowest_cosines(model: LanguageModel, beginnings: list[bytes], share: float = 0.01) -> np.ndarray:
+def lowest_cosines(model: LanguageModel, beginnings: list[bytes], share: float = 0.005) -> np.ndarray:
     """For each of LENGTHS, the cosine that all but ``share`` of the texts reach when cut to that length.
 
     Short texts have low cosines in any language. Cutting longer ones gives every length enough
@@ -89,16 +96,14 @@ def lowest_cosines(model: LanguageModel, beginnings: list[bytes], share: float =
 
 
 def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, centroids: int = 4) -> LanguageModel:
-    """Fit on about ``texts_per_language`` rows of each ``lang``, picked by a hash of their text.
+    """Fit on at most ``texts_per_language`` distinct texts of each ``lang``, drawn by a hash of the text.
 
-    Rows with null text or lang are left out. Without labelled rows the model knows no language.
+    Repeated texts count once, so a language whose rows are mostly copies is learned from what it
+    has. Rows with null text or lang are left out. Without labelled rows the model knows no language.
     """
-    known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    picked = F.lit(False)
-    for lang, size in sizes.items():
-        picked = picked | ((F.col("lang") == lang) & (draw < int(1_000_000 * min(1.0, texts_per_language / size))))
+    known = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = known.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,18 +112,18 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, cent
                 lang, beginning = (batch[c][first : first + len(counts)] for c in ("lang", "beginning"))
                 yield pa.RecordBatch.from_arrays([lang, beginning, pa.array(packed, pa.binary())], names=["lang", "beginning", "counts"])
 
-    sample = known.where(picked).withColumn("beginning", F.substring(F.col("text").cast("binary"), 1, int(LENGTHS[-1])))
+    one_each = known.join(drawn.select("lang", "draw"), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
+    sample = one_each.select("lang", "text", F.substring(F.col("text").cast("binary"), 1, int(LENGTHS[-1])).alias("beginning"))
     rows = sample.mapInArrow(counted, "lang string, beginning binary, counts binary").toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(len(LENGTHS)))
     vectors = model.vectors(counts)
-    for lang in sorted(sizes):
-        if (langs == lang).any():
-            own = cluster(vectors[langs == lang], centroids)
-            model.centroids = np.vstack([model.centroids, own])
-            model.languages += [lang] * len(own)
+    for lang in sorted(set(langs)):
+        own = cluster(vectors[langs == lang], centroids)
+        model.centroids = np.vstack([model.centroids, own])
+        model.languages += [lang] * len(own)
     if len(vectors):
         model.min_cosines = lowest_cosines(model, rows["beginning"].to_pylist())
     return model
@@ -128,8 +133,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
     """Columns ``keep`` of ``docs`` with lang_pred, score (the cosine, 0 to 1) and rejected.
 
     Texts that are null or hold no letter get ``und``, score 0, and are rejected. Any other text
-    gets the nearest language, even if it is rejected for its distance.
+    gets the nearest language, even if it is rejected for its distance; of languages equally near,
+    the first in the alphabet. Repeated rows are treated alike. ``keep`` may not hold lang_pred,
+    score or rejected.
     """
+    if clash := {"lang_pred", "score", "rejected"} & set(keep):
+        raise ValueError(f"columns of these names are added: {', '.join(sorted(clash))}")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     wanted = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text"),

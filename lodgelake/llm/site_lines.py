@@ -35,11 +35,12 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> Dat
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 6
+    docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
     """Remove each host's boilerplate lines from its pages and add ``lines_dropped``.
 
-    A line must be on ``min_pages`` pages, since on fewer it may be the pages' own text.
+    The ratio holds for sites of any size, but a line must be on ``min_pages`` pages: two that share
+    it may just be near copies of each other.
     Every row and column stays; an existing ``lines_dropped`` is replaced. Rows without host or
     text are unchanged, as are blank lines. Repeated rows are treated alike.
     """

@@ -30,15 +30,19 @@ def _byte_letters() -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does with
-    the strings of special tokens read as ordinary text."""
+    """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    def __init__(self, path: str, remembered: int = 900_000):
+    The strings of special tokens get the tokens' ids, or are ordinary text if ``plain_specials``.
+    """
+
+    def __init__(self, path: str, remembered: int = 900_000, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_specials
+        specials = [] if plain_specials else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special_marks = {re.match("[^A-Za-z]*", s)[0] for s in specials}
         self._tokenize = self._tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = self.dtype.char
@@ -81,6 +85,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
+        if any(mark in text for mark in self._special_marks):
+            return np.frombuffer(self._full(text), self.dtype)
         if text.isascii():
             text = text.lower() if self._lowers else text
             inside_run = any(pair in text for pair in _ASCII_RUNS)

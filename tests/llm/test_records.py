@@ -17,18 +17,19 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up strings that mix white space, marks and scripts.
 ODD_TEXTS = [
     "", " ", "  ", "a  b", "a   b", "a \n b\n\n  c", " lead", "trail ", "it's  we'll don't 's", "É éà İI ΣΑΣ ς", "a\t b \t c",
-    "x y  z", "<|endoftext|> <|endoftext|>", "é é a ́b", "12 34a5 ..,, a.b, c.\nD. e,\nF_ g'\n\nH", "a.\n\nb", "wörld!?\nÍa&&&", "日本 語", "🏠 🏠🏠",
+    "x y  z", "<|endoftext|> <|endoftext|>", "a<|ENDOFTEXT|> b  <|endoftext|>\n", "é é a ́b", "12 34a5 ..,, a.b, c.\nD. e,\nF_ g'\n\nH", "a.\n\nb", "wörld!?\nÍa&&&", "日本 語", "🏠 🏠🏠",
 ]
 
 
 @pytest.mark.parametrize("path", [WORDS, BYTES])
-def test_encoder_equals_tokenizer(spark, sf_small, path):
+@pytest.mark.parametrize("plain_specials", [False, True])
+def test_encoder_equals_tokenizer(spark, sf_small, path, plain_specials):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = plain_specials
     texts = [r[0] for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()]
-    for encoder in (TextEncoder(path), TextEncoder(path, remembered=10)):
+    for encoder in (TextEncoder(path, plain_specials=plain_specials), TextEncoder(path, 10, plain_specials)):
         for text in ODD_TEXTS + texts:
             assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
@@ -138,7 +139,7 @@ def test_no_pages_no_records(spark):
 def test_site_lines(spark):
     rows = [(i, f"Site menu\nown line {i}\n\nlast {i}", "a.example", i) for i in range(30)]
     rows += [(100 + i, "copied page\nof one text", "a.example", 0) for i in range(50)]
-    rows += [(200 + i, f"Site menu\nbody {i}", "small.example", 0) for i in range(5)] + [(300, "Site menu", None, 0), (301, None, "a.example", 0)]
+    rows += [(200 + i, f"Site menu\nbody {i}", "small.example", 0) for i in range(2)] + [(300, "Site menu", None, 0), (301, None, "a.example", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, boilerplate int")
     found = {r["doc_id"]: r for r in site_lines.drop_boilerplate_lines(docs).collect()}
     assert len(found) == len(rows)
@@ -147,10 +148,11 @@ def test_site_lines(spark):
     assert site_lines.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
-def test_lines_of_a_site_of_few_pages(spark):
-    rows = [(i, f"own line {i}\nSite footer", "few.example") for i in range(9)]
+@pytest.mark.parametrize("pages", [3, 5, 9])
+def test_lines_of_a_site_of_few_pages(spark, pages):
+    rows = [(i, f"own line {i}\nSite footer", "few.example") for i in range(pages)]
     found = site_lines.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert {r["doc_id"]: r["text"] for r in found} == {i: f"own line {i}" for i in range(9)}
+    assert {r["doc_id"]: r["text"] for r in found} == {i: f"own line {i}" for i in range(pages)}
 
 
 def test_site_lines_run_in_the_jvm(spark, sf_small, capsys):
@@ -173,6 +175,17 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert {r["lang_pred"] for r in language.identify_languages(docs, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    english, french = "the same short English text, over and over", "un texte français numéro {} parmi beaucoup d'autres"
+    rows = [("en", english)] * 3000 + [("fr", french.format(i)) for i in range(300)] + [(None, "x"), ("de", None)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "lang string, text string"), texts_per_language=100)
+    assert sorted(set(model.languages)) == ["en", "fr"]
+    found = language.identify_languages(spark.createDataFrame([(english,), (french.format("neuf"),)], "text string"), model, ["text"])
+    assert sorted(r.lang_pred for r in found.collect()) == ["en", "fr"]
+    with pytest.raises(ValueError):
+        language.identify_languages(found, model, ["score"])
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_texts_of_unlearned_languages_are_rejected(spark, data_root, size):
     docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
