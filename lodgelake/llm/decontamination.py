@@ -23,6 +23,7 @@ _FOLD[65:91] += 32
 _KEPT = np.zeros(256, bool)
 _KEPT[48:58] = _KEPT[65:91] = _KEPT[97:123] = _KEPT[128:] = True
 _SLOT_BITS = 22
+_MATCHES = 1 << 20
 
 
 def letters_only(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,29 +76,45 @@ def edits_in(item: np.ndarray, text: np.ndarray, most: int) -> int:
 class PassageIndex:
     """The q-grams of benchmark passages, for lookup by whole arrays."""
 
-    def __init__(self, ids: list, texts: list[str], edit_rate: float, min_characters: int):
-        self.ids, self.items, self.most = [], [], []
+    def __init__(self, ids: list, texts: list[str], edit_rate: float, min_characters: int, min_inside: int):
+        self.ids, self.items, self.most, self.whole = [], [], [], {}
         for item_id, text in zip(ids, texts):
             data = np.frombuffer((text or "").encode(), np.uint8)
             item = letters_only(np.array([0, len(data)]), data)[1]
-            if len(item) >= min_characters:
-                self.ids.append(item_id)
-                self.items.append(item)
-                self.most.append(int(len(item) * edit_rate))
+            if not len(item):
+                continue
+            if len(item) < max(min_inside, Q):
+                self.whole.setdefault(item.tobytes(), []).append(len(self.ids))
+            self.ids.append(item_id)
+            self.items.append(item if len(item) >= max(min_inside, Q) else item[:0])
+            self.most.append(int(len(item) * edit_rate) if len(item) >= min_characters else 0)
+        self.longest_whole = max(map(len, self.whole), default=0)
         grams = [qgrams(item) for item in self.items]
         sizes = [len(g) for g in grams]
         every = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(every, kind="stable")
+        self.most = np.array(self.most, np.int64)
         self.item = np.repeat(np.arange(len(grams)), sizes)[order]
         self.place = np.concatenate([np.arange(n) for n in sizes] or [np.zeros(0, np.int64)])[order]
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        every = every[order]
+        # Of the places of one q-gram that lie within e of each other, the first and last reach
+        # every band that those between them do. A text of equal letters has few such places.
+        near = self.place // np.maximum(self.most[self.item], 1) if len(every) else self.place
+        same = (every[1:] == every[:-1]) & (self.item[1:] == self.item[:-1]) & (near[1:] == near[:-1])
+        needless = np.zeros(len(every), bool)
+        needless[1:-1] = same[1:] & same[:-1]
+        every, self.item, self.place = every[~needless], self.item[~needless], self.place[~needless]
+        self.grams, self.first, self.count = np.unique(every, return_index=True, return_counts=True)
         self.slots = np.zeros(1 << _SLOT_BITS, bool)
         self.slots[_slot(self.grams)] = True
-        self.most = np.array(self.most, np.int64)
         self.needed = np.maximum(np.array(sizes, np.int64) - Q * self.most, 1)
 
     def search(self, starts: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Yield (document, item, edits) for each item that a document of the block holds."""
+        if self.whole:
+            sizes = np.diff(starts)
+            for doc in np.flatnonzero((sizes > 0) & (sizes <= self.longest_whole)).tolist():
+                yield from ((doc, item, 0) for item in self.whole.get(data[starts[doc] : starts[doc + 1]].tobytes(), []))
         if not len(self.grams):
             return
         grams = qgrams(data)
@@ -108,26 +125,18 @@ class PassageIndex:
         docs = np.searchsorted(starts, at, "right") - 1
         inside = at + Q <= starts[docs + 1]
         at, found, docs = at[inside], found[inside], docs[inside]
-        repeats = self.count[found]
-        entry = np.repeat(self.first[found] - np.concatenate([[0], np.cumsum(repeats)[:-1]]), repeats) + np.arange(repeats.sum())
-        at, docs, item = np.repeat(at, repeats), np.repeat(docs, repeats), self.item[entry]
-        most = np.maximum(self.most[item], 1)
-        diagonal = at - self.place[entry]
-        # Bands are 2e wide and begin every e diagonals, so any e + 1 neighbouring diagonals share one.
-        band = (diagonal + len(data)) // most
-        keys = [docs * len(self.items) + item, band]
-        pairs = np.concatenate([keys[0], keys[0]]), np.concatenate([band, band - 1])
-        order = np.lexsort((pairs[1], pairs[0]))
-        pair, band = pairs[0][order], pairs[1][order]
-        change = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (band[1:] != band[:-1])])) if len(pair) else np.zeros(0, np.int64)
-        hits = np.diff(np.append(change, len(pair)))
-        pair, band = pair[change], band[change]
-        strong = hits >= self.needed[pair % len(self.items)]
+        pair, band, hits = self._band_hits(at, found, docs, len(data))
+        item = pair % max(1, len(self.items))
+        strong = np.flatnonzero(hits >= self.needed[item])
+        # q-grams that are missing from a band tell how many edits it has at least.
+        sizes = (self.needed + Q * self.most)[item[strong]]
+        fewest = np.maximum(0, -((hits[strong] - sizes) // Q))
+        order = np.argsort(fewest, kind="stable")
         best: dict[int, int] = {}
-        for key, b in zip(pair[strong].tolist(), band[strong].tolist()):
+        for key, b, fewest_here in zip(pair[strong][order].tolist(), band[strong][order].tolist(), fewest[order].tolist()):
             doc, item = divmod(key, len(self.items))
             most = int(self.most[item])
-            if best.get(key, most + 1) == 0:
+            if best.get(key, most + 1) <= fewest_here:
                 continue
             low = b * max(most, 1) - len(data) - most
             text = data[max(low, starts[doc]) : min(low + len(self.items[item]) + 4 * most + 1, starts[doc + 1])]
@@ -137,15 +146,49 @@ class PassageIndex:
         for key, edits in best.items():
             yield (*divmod(key, len(self.items)), edits)
 
+    def _band_hits(self, at: np.ndarray, found: np.ndarray, docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many q-grams each (document and item, band of diagonals) has in common.
+
+        Bands are 2e wide and begin every e diagonals, so any e + 1 neighbouring diagonals share
+        one. Matches are counted some at a time, since repetitive texts have very many.
+        """
+        repeats = self.count[found]
+        ends = np.cumsum(repeats)
+        counted = []
+        first = 0
+        while first < len(at):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] - repeats[first] + _MATCHES, "right")))
+            own = slice(first, last)
+            n = repeats[own]
+            entry = np.repeat(self.first[found[own]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            item = self.item[entry]
+            band = (np.repeat(at[own], n) - self.place[entry] + size) // np.maximum(self.most[item], 1)
+            pair = np.repeat(docs[own], n) * len(self.items) + item
+            counted.append(_summed(np.concatenate([pair, pair]), np.concatenate([band, band - 1]), np.ones(2 * len(pair), np.int64)))
+            first = last
+        if not counted:
+            return (np.zeros(0, np.int64),) * 3
+        return counted[0] if len(counted) == 1 else _summed(*(np.concatenate(c) for c in zip(*counted)))
+
+
+def _summed(pair: np.ndarray, band: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort((band, pair))
+    pair, band, hits = pair[order], band[order], hits[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(pair) != 0) | (np.diff(band) != 0)]))
+    return pair[first], band[first], np.add.reduceat(hits, first)
+
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, min_characters: int = 40, block_characters: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, min_characters: int = 40, min_inside: int = 20,
+    block_characters: int = 4_000_000,
 ) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark text (item_id, text) that a document holds whole.
 
     Up to ``edit_rate`` edits a character are allowed; case, spaces and marks don't count. Items of
-    fewer than ``min_characters`` letters are too common to prove anything and are not searched for.
-    Null texts hold nothing, repeated rows are reported alike. Tasks receive the benchmark in parts
+    fewer than ``min_characters`` letters must occur without an edit, and those of fewer than
+    ``min_inside``, which common phrases may hold by chance, must be all that a document says.
+    Null texts hold nothing, and items without a letter are held by nothing. Repeated rows are
+    reported alike. Tasks receive the benchmark in parts
     of about ``block_characters``, one pass over the documents for each.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -155,7 +198,7 @@ def find_passages(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
         index = docs.sparkSession.sparkContext.broadcast(
-            PassageIndex(own["item_id"].to_pylist(), own["text"].to_pylist(), edit_rate, min_characters))
+            PassageIndex(own["item_id"].to_pylist(), own["text"].to_pylist(), edit_rate, min_characters, min_inside))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

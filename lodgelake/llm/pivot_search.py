@@ -48,7 +48,7 @@ def best_in_block(query: np.ndarray, bound: np.ndarray, ids: np.ndarray, vectors
     """
     order = np.argsort(-bound, kind="stable")
     order = order[: np.count_nonzero(bound > -np.inf)]
-    rows, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, STEP
+    rows, scores, at, step = np.zeros(0, np.int64), vectors[:0] @ query, 0, STEP
     while at < len(order) and bound[order[at]] >= (least if len(scores) < k else max(least, scores[-1])):
         taken = order[at : at + step]
         rows = np.concatenate([rows, taken])
@@ -59,14 +59,21 @@ def best_in_block(query: np.ndarray, bound: np.ndarray, ids: np.ndarray, vectors
     return rows
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def _matrix(column: pa.Array, width: int, kind: type = float) -> np.ndarray:
     """Lists as rows of a matrix; shorter ones are padded with zeros."""
     sizes = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), width), kind)
     out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
+def _scored(column: pa.Array, width: int) -> np.ndarray:
+    """Whole vectors to multiply: as floats, which are much faster, where these are exact."""
+    whole = _matrix(column, width, np.int64)
+    largest = max(abs(int(whole.min(initial=0))), int(whole.max(initial=0)))
+    return whole.astype(float) if largest**2 * width < 2**53 else whole
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     squares = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
     return np.sqrt(np.maximum(squares, 0))
@@ -114,17 +121,20 @@ def _search(measured: DataFrame, queries: DataFrame, seen_ids: np.ndarray, seen:
     width = seen.shape[1]
     block = queries.toArrow().combine_chunks()
     ids = block["vec_id"].to_numpy()
-    own, away = (_matrix(block[c].combine_chunks(), n) if len(block) else np.zeros((0, n)) for c, n in (("v", width), ("away", pivots)))
+    own, away = (kind(block[c].combine_chunks(), n) if len(block) else np.zeros((0, n)) for kind, c, n in ((_scored, "v", width), (_matrix, "away", pivots)))
     # The k-th best score among the sampled vectors: no task needs to report less.
     scores = np.where(ids[:, None] == seen_ids, -np.inf, own @ seen.T)
     least = np.partition(scores, -k, axis=1)[:, -k] if len(seen) >= k else np.full(len(ids), -np.inf)
+    least = np.where(np.abs(least) < 2.0**53, least, least - 1e-9 * np.abs(least))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             there = batch["vec_id"].to_numpy()
-            vectors, far = _matrix(batch["v"], width), _matrix(batch["away"], pivots)
+            vectors, far = _scored(batch["v"], width), _matrix(batch["away"], pivots)
+            exact = own if vectors.dtype == own.dtype else own.astype(np.int64)
+            vectors = vectors.astype(exact.dtype)
             out = []
-            for query_id, query, near, low in zip(ids, own, away, least):
+            for query_id, query, near, low in zip(ids, exact, away, least):
                 gap = np.abs(far - near).max(axis=1)
                 # The first pivot is the origin, so its distances are the vectors' lengths.
                 bound = (near[0] ** 2 + far[:, 0] ** 2 - gap**2) / 2

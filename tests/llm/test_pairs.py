@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -143,6 +144,26 @@ def test_benchmark_passages_with_edits(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
+def test_short_benchmark_texts_count_without_edits(spark):
+    inside, alone = "What is the capital city of Peru?", "Name a colour"
+    docs = [(1, f"Well. {inside.upper()} Lima"), (2, inside.replace("Peru", "Pera") + " and so on"), (3, "Name, a colour!"), (4, "Name a colour of rain"), (5, "")]
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, inside), (8, alone), (9, "?!"), (10, None)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (3, 8, 0)]
+    empty = spark.createDataFrame([], "item_id long, doc_id long, text string")
+    assert decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), empty).count() == 0
+    assert decontamination.find_passages(empty, spark.createDataFrame([(7, inside)], "item_id long, text string")).count() == 0
+
+
+def test_repetitive_benchmark_text_in_a_long_repetitive_text():
+    index = decontamination.PassageIndex([1, 2], ["a" * 300, "ab" * 100], 0.1, 40, 20)
+    text = np.frombuffer(b"a" * 1_000_000 + b"b" + b"a" * 290, np.uint8)
+    tracemalloc.start()
+    assert list(index.search(np.array([0, 1_000_000, len(text)]), text)) == [(0, 0, 0), (1, 0, 10)]
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+
+
 def test_edits_match_full_alignment():
     rng = random.Random(3)
     for _ in range(60):
@@ -176,6 +197,13 @@ def test_nearest_vectors_match_brute_force(spark, sf_small, block):
     assert sorted(map(tuple, found.collect())) == sorted(brute_top(rows, 5))
 
 
+def test_scores_beyond_the_exact_floats(spark):
+    rows = [(0, [134217721, 3]), (1, [134217729, 7]), (2, [134217729, 5]), (3, [134217729, 6]), (4, [1, 1])]
+    found = pivot_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, v array<long>"), F.col("vec_id") == 0, k=3)
+    scores = sorted((-sum(a * b for a, b in zip(rows[0][1], v)), i) for i, v in rows[1:])
+    assert sorted(map(tuple, found.collect())) == [(0, rank, i, -s) for rank, (s, i) in enumerate(scores[:3], 1)]
+
+
 def test_each_block_of_queries_is_stored_before_the_next(spark, monkeypatch):
     steps, search, store = [], pivot_search._search, pivot_search.store
     monkeypatch.setattr(pivot_search, "_search", lambda *a: steps.append("search") or search(*a))
