@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "occupancy_by_segment": reports.occupancy_by_segment,
     "superhost_premium": reports.superhost_premium,
     "listing_review_velocity": reports.listing_review_velocity,
+    "guest_recommendations": reports.guest_recommendations,
     "listing_history": trends.listing_history,
     "reviews_with_price_at_time": trends.reviews_with_price_at_time,
     "neighbourhood_price_index": trends.neighbourhood_price_index,

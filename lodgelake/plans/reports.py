@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelake.operators import cleaning, marts
+from lodgelake.config import work_path
+from lodgelake.operators import cleaning, marts, recommend
 from lodgelake.sources.files import read_table
 
 
@@ -109,3 +110,12 @@ def superhost_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_review_velocity(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     """Reviews per listing in the last year of the data against the year before."""
     return marts.listing_review_velocity(_grain(spark, data_dir), _reviews(spark, data_dir), days)
+
+
+def guest_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten listings for every returning guest that they haven't reviewed yet, learned from all guests' stays."""
+    stays = recommend.guest_stays(_grain(spark, data_dir), _reviews(spark, data_dir))
+    path = work_path(spark, "guest_recommendations")
+    recommend.recommend_unseen_listings(stays, k).write.parquet(path)
+    recommend.found_share(spark.read.parquet(path))
+    return spark.read.parquet(path)
