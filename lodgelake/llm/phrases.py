@@ -26,6 +26,7 @@ from lodgelake.llm.tables import store
 _END = b"\xff"  # in no UTF-8 text
 _PIECE_ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", _END * 10)
 _TILE_BITS = 10
+_TILES = 32
 _DENSE = 1 << 2 * _TILE_BITS - 4
 _ENTRIES = "block long, bucket int, keys array<long>, counts array<long>"
 
@@ -37,22 +38,22 @@ def _split(text: str) -> list[bytes]:
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of ranks below 2^31, as ``left`` * 2^32 + ``right``, and how often each occurs."""
-    tiles = left >> _TILE_BITS << 32 | right >> _TILE_BITS
-    order = np.argsort(tiles, kind="stable")
-    tiles, left, right = tiles[order], left[order], right[order]
-    edges = np.flatnonzero(np.diff(tiles, prepend=-1, append=-1))
-    keys, counts, thin = [], [], np.ones(len(tiles), bool)
+    keys, counts, thin = [], [], np.ones(len(left), bool)
+    frequent = np.flatnonzero(np.maximum(left, right) < _TILES << _TILE_BITS)  # only these ranks fill tiles
+    tiles = ((left[frequent] >> _TILE_BITS) * _TILES + (right[frequent] >> _TILE_BITS)).astype(np.int16)
     inside = (1 << _TILE_BITS) - 1
-    for i in np.flatnonzero(np.diff(edges) >= _DENSE):
-        own = slice(edges[i], edges[i + 1])
+    for tile in np.flatnonzero(np.bincount(tiles, minlength=1) >= _DENSE):
+        own = frequent[tiles == tile]
         table = np.bincount((left[own] & inside) << _TILE_BITS | right[own] & inside)
         cells = np.flatnonzero(table)
-        corner = (left[edges[i]] & ~inside) << 32 | right[edges[i]] & ~inside
+        corner = int(tile) // _TILES << _TILE_BITS + 32 | int(tile) % _TILES << _TILE_BITS
         keys.append(corner + (cells >> _TILE_BITS << 32 | cells & inside))
         counts.append(table[cells])
         thin[own] = False
-    coordinates = np.unique(left[thin] << 32 | right[thin], return_counts=True)
-    return np.concatenate([*keys, coordinates[0]]), np.concatenate([*counts, coordinates[1]])
+    coordinates = left[thin].astype(np.int64) << 32 | right[thin]
+    coordinates.sort()
+    first = np.flatnonzero(np.diff(coordinates, prepend=-1))
+    return np.concatenate([*keys, coordinates[first]]), np.concatenate([*counts, np.diff(first, append=len(coordinates))])
 
 
 def _dealt(block: int, left: np.ndarray, right: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def _dealt(block: int, left: np.ndarray, right: np.ndarray, buckets: int) -> Ite
     both = (left > 0) & (right > 0)
     keys, counts = count_pairs(left[both], right[both])
     bucket = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % buckets
-    order = np.lexsort((keys, bucket))
+    order = np.argsort(bucket, kind="stable")
     keys, counts, bucket = keys[order], counts[order], bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     lists = [pa.ListArray.from_arrays(edges.astype(np.int32), x.astype(np.int64)) for x in (keys, counts)]
@@ -72,7 +73,7 @@ def _totals(entries: DataFrame, key_type: str, least: int) -> DataFrame:
     """(bucket, key, count) of keys that all blocks together hold ``least`` times or more."""
 
     def total(table: pa.Table) -> pa.Table:
-        keys = table["keys"] if key_type == "long" else pc.split_pattern(table["keys"], " ")
+        keys = table["keys"] if key_type == "long" else pa.chunked_array([[word_blocks.unpack_keys(k.as_py())] for k in table["keys"]], pa.list_(pa.string()))
         summed = pa.table({"key": pc.list_flatten(keys), "count": pc.list_flatten(table["counts"])}).group_by("key").aggregate([("count", "sum")])
         summed = summed.filter(pc.greater_equal(summed["count_sum"], least))
         bucket = pa.array(np.full(len(summed), table["bucket"][0].as_py(), np.int32))
@@ -97,12 +98,13 @@ def _ids_of_entries(entries: DataFrame, ranked: DataFrame) -> DataFrame:
 
     def look_up(table: pa.Table, known: pa.Table) -> pa.Table:
         rows: list[list] = [[], []]
+        packed = pa.types.is_binary(table["keys"].type)
         for keys in table["keys"]:
-            own = pa.array(keys.as_py().split(" ")) if pa.types.is_string(keys.type) else keys.values
+            own = pa.array(word_blocks.unpack_keys(keys.as_py())) if packed else keys.values
             at = pc.index_in(own, value_set=known["key"].combine_chunks())
             ids = pc.fill_null(known["id"].take(at), 0).to_numpy() if len(known) else np.zeros(len(own), np.int64)
             place = np.flatnonzero(ids)
-            rows[0].append(place if pa.types.is_string(keys.type) else own.to_numpy()[place])
+            rows[0].append(place if packed else own.to_numpy()[place])
             rows[1].append(ids[place])
         lists = pa.list_(pa.int64())
         return pa.table({"block": table["block"], "bucket": table["bucket"], "found": pa.array(rows[0], lists), "ids": pa.array(rows[1], lists)})
@@ -135,7 +137,7 @@ def _first_pairs(texts: DataFrame, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ranks in zip(batch["block"].to_pylist(), batch["ranks"]):
-                ranks = word_blocks.unpack(ranks.as_py()).astype(np.int64)
+                ranks = word_blocks.unpack(ranks.as_py()).astype(np.int32)
                 yield from _dealt(block, ranks[:-1], ranks[1:], buckets)
 
     return store(texts.mapInArrow(count, _ENTRIES), "pairs")

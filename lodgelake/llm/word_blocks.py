@@ -26,16 +26,32 @@ TEXT = -1
 """The bucket of the row that holds a block's text; its keys are in the buckets from 0."""
 
 
+_LARGE = 65535
+
+
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers below 2^32, byte by byte of equal weight."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Compress whole numbers below 2^32: two bytes for each, and those from 65,535 apart, byte by byte of equal weight."""
+    small = pa.compress(np.minimum(numbers, _LARGE).astype("<u2").tobytes(), "zstd", asbytes=True)
+    large = numbers[numbers >= _LARGE].astype("<u4")
+    planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
+    return np.array([len(numbers), len(small), len(large)], "<i8").tobytes() + small + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    n, size, n_large = np.frombuffer(data[:24], "<i8").tolist()
+    numbers = np.frombuffer(pa.decompress(data[24 : 24 + size], 2 * n, "zstd"), "<u2").astype("<u4")
+    planes = np.frombuffer(pa.decompress(data[24 + size :], 4 * n_large, "zstd"), np.uint8).reshape(4, n_large)
+    numbers[numbers == _LARGE] = np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return numbers
+
+
+def pack_keys(keys: list[bytes]) -> bytes:
+    joined = b" ".join(keys)
+    return len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
+
+
+def unpack_keys(data: bytes) -> list[str]:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True).decode().split(" ")
 
 
 def bucket_count(df: DataFrame) -> int:
@@ -65,26 +81,28 @@ def number_words(
     kind, the key is the word. A null text has no words.
 
     Rows hold a block's text (doc_ids, sizes in words, numbers, and the bucket of each key), or the
-    keys in one of its buckets, separated by spaces, and how often the block has each.
+    keys in one of its buckets (``unpack_keys``) and how often the block has each.
     """
     buckets = bucket_count(docs)
-    schema = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, placed binary, keys string, counts array<long>"
+    schema = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, placed binary, keys binary, counts array<long>"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.string(), pa.list_(pa.int64())]
+    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
 
     def rows(block: int, doc_ids: list, texts: list[np.ndarray], words: dict[str, _Numbers]) -> Iterator[pa.RecordBatch]:
         keys = np.empty(sum(len(w) - 1 for w in words.values()) + 1, object)
         for kind, numbered in words.items():
-            before = b"" if kind is None else kind.encode() + b"\t"
-            keys[np.fromiter(numbered.values(), np.int64, len(numbered))] = [before + (w or b"") for w in numbered]
-        numbers = np.concatenate(texts)
+            own = list(numbered) if kind is None else [kind.encode() + b"\t" + (w or b"") for w in numbered]
+            keys[np.fromiter(numbered.values(), np.int64, len(numbered))] = own
+            numbered.clear()
+        sizes, numbers = [len(t) for t in texts], np.concatenate(texts)
+        texts.clear()
         counts, keys = np.bincount(numbers, minlength=len(keys))[1:], keys[1:]
         placed = np.fromiter((zlib.crc32(k) % buckets for k in keys), np.int64, len(keys))
-        found = [(block, TEXT, doc_ids, [len(t) for t in texts], pack(numbers), pack(placed), None, None)]
+        found = [(block, TEXT, doc_ids, sizes, pack(numbers), pack(placed), None, None)]
         order = np.argsort(placed, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(placed[order])) + 1):
             if len(own):
-                found.append((block, int(placed[own[0]]), None, None, None, None, b" ".join(keys[own]).decode(), counts[own]))
+                found.append((block, int(placed[own[0]]), None, None, None, None, pack_keys(keys[own].tolist()), counts[own]))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def encode_words(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(table: pa.Table) -> pa.Table:
         """Ids of the words of one bucket: each distinct word is encoded once, whatever blocks have it."""
-        words = [keys.split(" ") for keys in table["keys"].to_pylist()]
+        words = [word_blocks.unpack_keys(keys) for keys in table["keys"].to_pylist()]
         distinct = list(dict.fromkeys(w for own in words for w in own))
         known: dict[str, bytes] = {}
         for i in range(0, len(distinct), 10_000):

@@ -37,12 +37,17 @@ def test_no_documents_give_no_ids(spark):
     assert word_encoding.decode_pieces(encoded, WORDS).collect() == []
 
 
+def test_packed_numbers_return():
+    for numbers in ([], [0], [65534, 65535, 65536, 1, 2**32 - 1, 0, 65535]):
+        assert word_blocks.unpack(word_blocks.pack(np.array(numbers, np.int64))).tolist() == numbers
+
+
 def test_blocks_hold_every_word_once(spark):
     docs = spark.createDataFrame([(i, "a b a c" if i % 2 else "b", None) for i in range(50)], "doc_id long, text string, kind string").coalesce(1)
     blocks = word_blocks.number_words(docs, lambda text: text.encode().split(), block_bytes=1_000)
     keys = word_blocks.key_rows(blocks, "keys", "counts").collect()
     assert blocks.where("bucket = -1").count() > 2
-    assert len(keys) == len({(r.block, k) for r in keys for k in r["keys"].split(" ")})
+    assert len(keys) == len({(r.block, k) for r in keys for k in word_blocks.unpack_keys(r["keys"])})
     assert sum(sum(r.counts) for r in keys) == 25 * 5
 
 
