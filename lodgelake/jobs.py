@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelake.plans import bronze, export, gold, quality, reports, silver, trends
+from lodgelake.plans import bronze, export, gold, quality, reports, scoring, silver, trends
 
 # Job name -> function of (spark, folder holding listings, listing_scrapes, reviews and neighbourhoods).
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -60,6 +60,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "booking_model_on_listings": gold.booking_model_on_listings,
     "price_linear_coefficients": gold.price_linear_coefficients,
     "sentiment_term_weights": gold.sentiment_term_weights,
+    "price_ranges": scoring.price_ranges,
     "price_opportunities": gold.price_opportunities,
     "predicted_price_by_segment": gold.predicted_price_by_segment,
     "booking_by_segment": gold.booking_by_segment,

@@ -50,14 +50,14 @@ def require_columns(df: DataFrame, columns: Iterable[str] = REQUIRED_LISTING_COL
     return df if cond is None else df.where(cond)
 
 
-def clean_listings(listings: DataFrame, fill_price: bool = True) -> DataFrame:
+def clean_listings(listings: DataFrame, fill_price: bool = True, keep: Iterable[str] = ()) -> DataFrame:
     """Typed, filled listing rows as the silver table expects them, one per kept raw row.
 
     Rows without room type, host or neighbourhood are dropped.  Money columns lose every
     ``$`` and ``,``; the response rate loses ``%`` and spaces; unparseable text is NULL.
     NULL and NaN in the 13 numeric columns then become 0, so 0 means unknown.  Text
     columns are kept exactly as given.  With ``fill_price=False`` an unknown price stays
-    NULL instead.
+    NULL instead.  ``keep`` names further columns to carry along unchanged.
     """
     kept = require_columns(listings)
     price = parse_money("price")
@@ -79,6 +79,7 @@ def clean_listings(listings: DataFrame, fill_price: bool = True) -> DataFrame:
         F.coalesce(F.col("availability_365").try_cast("int"), F.lit(0)).alias("availability_365"),
         zero_fill(F.col("latitude").cast("double")).alias("latitude"),
         zero_fill(F.col("longitude").cast("double")).alias("longitude"),
+        *keep,
     )
 
 

@@ -111,10 +111,11 @@ def rating_model(label: str = "review_scores_rating", seed: int = SEED) -> Decis
 
 @dataclass
 class ModelRun:
-    """Scored hold-out rows plus what the run measured."""
+    """Scored hold-out rows, what the run measured, and the model from clean rows to predictions."""
 
     predictions: DataFrame
     metrics: dict = field(default_factory=dict)
+    model: PipelineModel | None = None
 
 
 def _prepare(df: DataFrame, key: str, columns: Sequence[str], label: str, keep: Sequence[str], seed: int):
@@ -133,7 +134,7 @@ def _prepare(df: DataFrame, key: str, columns: Sequence[str], label: str, keep:
     narrow = [label, "features"]
     tr = prep.transform(train).select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
     te = prep.transform(test).select(*keep, "features")
-    return tr, te
+    return tr, te, prep
 
 
 def select_best_model(candidates, train: DataFrame, test: DataFrame, label: str):
@@ -154,7 +155,7 @@ def select_best_model(candidates, train: DataFrame, test: DataFrame, label: str)
 def price_model_selection(silver: DataFrame, key: str = "review_id", seed: int = SEED) -> ModelRun:
     """Train the three price candidates, keep the best on the hold-out, score the hold-out."""
     keep = ["listing_id", "room_type", "price"]
-    train, test = _prepare(silver, key, PRICE_FEATURES, "price", keep, seed)
+    train, test, prep = _prepare(silver, key, PRICE_FEATURES, "price", keep, seed)
     candidates = [("linear", price_linear()), ("tree", price_tree(seed=seed)), ("forest", price_forest(seed=seed))]
     name, model, board = select_best_model(candidates, train, test, "price")
     mean = train.agg(F.avg("price")).first()[0]
@@ -169,7 +170,7 @@ def price_model_selection(silver: DataFrame, key: str = "review_id", seed: int =
                  metrics["train_listings"], metrics["holdout_listings"])
     train.unpersist()
     log.info("price model: best %s, leaderboard %s", name, board)
-    return ModelRun(preds, metrics)
+    return ModelRun(preds, metrics, PipelineModel([*prep.stages, model]))
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:
@@ -182,7 +183,7 @@ def booking_probability(silver: DataFrame, key: str = "review_id", seed: int = S
     """Logistic booking model: hold-out class predictions and the booking probability."""
     labelled = silver.withColumn("reserved", label_reserved("reviews_per_month"))
     keep = [id_col, "room_type", "price", "reserved"]
-    train, test = _prepare(labelled, key, BOOKING_FEATURES, "reserved", keep, seed)
+    train, test, _ = _prepare(labelled, key, BOOKING_FEATURES, "reserved", keep, seed)
     counts = class_counts(train, "reserved")
     log.info("booking classes in training rows: %s", counts)
     if len(counts) < 2:
@@ -201,7 +202,7 @@ def booking_probability(silver: DataFrame, key: str = "review_id", seed: int = S
 def rating_predictions(silver: DataFrame, key: str = "review_id", seed: int = SEED) -> ModelRun:
     """Rating tree: hold-out predictions of the listing rating."""
     keep = ["listing_id", "room_type", "review_scores_rating"]
-    train, test = _prepare(silver, key, RATING_FEATURES, "review_scores_rating", keep, seed)
+    train, test, _ = _prepare(silver, key, RATING_FEATURES, "review_scores_rating", keep, seed)
     model = rating_model(seed=seed).fit(train)
     preds = model.transform(test).select(*keep, "prediction")
     score = rmse(preds, "review_scores_rating")

@@ -7,6 +7,7 @@ so readers never see a partial state and a failed run leaves the old version in
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,9 @@ class PerformanceStore:
     facts first seen in each increment (one row per review id), the (listing, reviewer)
     pairs first seen in each increment, and one complete performance table per increment.
     A merge writes only increment N+1's new facts and pairs plus the new performance table
-    (listing-sized), then commits by replacing one one-row state view.  Every other view
-    reads through the state view, so readers switch from N to N+1 at once; a merge that
+    (listing-sized), then commits by one row in ``commits``, where a later process finds it, and
+    by replacing a one-row state view.  Every other view reads through the state view, so
+    readers switch from N to N+1 at once; a merge that
     dies before the commit leaves N visible, and re-running it rewrites partition N+1.
     """
 
@@ -82,11 +84,20 @@ class PerformanceStore:
                        f"FROM parquet.`{self._path('performance')}` WHERE inc = {current}")
 
     def _commit(self, inc: int) -> None:
+        commit = self.spark.createDataFrame([(time.time_ns(), inc)], "number long, increment int")
+        commit.coalesce(1).write.mode("append").parquet(self._path("commits"))
+        self._point(inc)
+
+    def _point(self, inc: int) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.state} AS SELECT {int(inc)} AS increment")
 
     def increment(self) -> int:
-        """The last committed increment number."""
-        return int(table_scan(self.spark, self.state).first()["increment"])
+        """The last committed increment number, found from files, to which this session's views then point."""
+        commits = self.spark.read.schema("number long, increment int").parquet(self._path("commits"))
+        inc = int(commits.agg(F.max_by("increment", "number")).first()[0])
+        self._point(inc)
+        self._define_views()
+        return inc
 
     def create(self, grain: DataFrame, reviews: DataFrame) -> DataFrame:
         """Compute the table from scratch over ``reviews`` (increment 0)."""

@@ -57,8 +57,10 @@ def extend_price_index(rows: DataFrame, neighbourhoods: DataFrame, root: str) ->
     log = spark.read.schema(_MONTHLY).parquet(f"{root}/scrapes")
     touched = [r[0] for r in rows.select(F.trunc(F.to_date("last_scraped"), "month")).distinct().collect()]
     index = scrapes.neighbourhood_price_index(log.where(F.col("month").isin(touched)), neighbourhoods)
-    index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/index")
-    return spark.read.schema(_INDEX).parquet(f"{root}/index").select("neighbourhood_group", "month", "listings", "median_price")
+    # A month whose last priced listing went needs a row too, or the old ones would stay.
+    months = spark.createDataFrame([(None, month, 0, None) for month in touched], index.schema)
+    index.union(months).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/index")
+    return spark.read.schema(_INDEX).parquet(f"{root}/index").where("listings > 0").select("neighbourhood_group", "month", "listings", "median_price")
 
 
 def neighbourhood_price_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

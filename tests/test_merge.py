@@ -22,6 +22,10 @@ def test_merged_performance_equals_full_computation(spark, sf_mid, tmp_dir):
     full = marts.listing_performance(grain, reviews).toPandas()
     assert_same_rows(once, full)
     assert store.increment() == 2
+    for view in ("perf_test", "perf_test_state", "perf_test_review_facts", "perf_test_reviewer_pairs"):
+        spark.sql(f"DROP VIEW {view}")  # as in a new process with an empty catalog
+    elsewhere = maintenance.PerformanceStore(spark.newSession(), f"{tmp_dir}/perf", prefix="perf_test")
+    assert_same_rows(elsewhere.merge(later).toPandas(), full)
 
 
 def test_merge_survives_a_run_that_stopped_before_its_commit(spark, tmp_dir):

@@ -69,6 +69,15 @@ def test_adding_a_scrape_again_changes_no_index_row(spark, tmp_dir):
         ("Centre", day("2025-01-01"), 2, 80.0), ("Centre", day("2025-02-01"), 1, 10.0)]
 
 
+def test_a_month_without_a_price_left_leaves_the_index(spark, tmp_dir):
+    names = spark.createDataFrame([("Old Town", "Centre")], "neighbourhood string, neighbourhood_group string")
+    none = spark.createDataFrame([], SCRAPE)
+    for last in (scrape(1, "2025-01-03", "$80"), scrape(1, "2025-01-20", None)):
+        rows = scrapes.scrape_rows(spark.createDataFrame([last], SCRAPE), none)
+        index = trends.extend_price_index(rows, names, f"{tmp_dir}/index").collect()
+        assert len(index) == (last[1] == "2025-01-03")
+
+
 def test_forecast_repeats_last_year_with_growth(spark):
     grain = spark.createDataFrame([(1, "Old Town")], "id long, neighbourhood_cleansed string")
     days = ["2025-03-05", "2025-03-06", "2025-07-01", "2024-03-05", "2024-12-31", "2026-05-01"]
