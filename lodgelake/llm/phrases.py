@@ -124,7 +124,7 @@ def _rank_texts(blocks: DataFrame, words: DataFrame) -> DataFrame:
         order = np.argsort(buckets, kind="stable")
         for begin, row in zip(first, rows[1:]):
             ranks[order[begin + np.array(row["found"], np.int64)] + 1] = row["ids"]
-        return pa.table({"block": table["block"][:1], "ranks": [word_blocks.pack(ranks[word_blocks.unpack(rows[0]["numbers"])])]})
+        return pa.table({"block": table["block"][:1], "ranks": [word_blocks.pack(ranks[word_blocks.unpack_text(rows[0]["numbers"])])]})
 
     found = _ids_of_entries(word_blocks.key_rows(blocks, "keys"), words)
     texts = word_blocks.text_rows(blocks, "numbers", "placed")
@@ -180,7 +180,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[D
     """
     lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
     rows = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), lang.alias("kind"))
-    blocks = word_blocks.number_words(rows, _split, _END)
+    blocks = word_blocks.number_words(rows, _split, _END, counted=True)
     buckets = word_blocks.bucket_count(rows)
     counted = store(_totals(word_blocks.key_rows(blocks, "keys", "counts"), "string", 1), "words")
     lang, word = (F.substring_index("key", "\t", n) for n in (1, -1))

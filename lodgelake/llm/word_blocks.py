@@ -27,14 +27,19 @@ TEXT = -1
 
 
 _LARGE = 65535
+_LEVEL = 9
+
+
+def _compress(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=_LEVEL).compress(data, asbytes=True)
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers below 2^32: two bytes for each, and those from 65,535 apart, byte by byte of equal weight."""
-    small = pa.compress(np.minimum(numbers, _LARGE).astype("<u2").tobytes(), "zstd", asbytes=True)
+    small = _compress(np.minimum(numbers, _LARGE).astype("<u2").tobytes())
     large = numbers[numbers >= _LARGE].astype("<u4")
     planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
-    return np.array([len(numbers), len(small), len(large)], "<i8").tobytes() + small + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return np.array([len(numbers), len(small), len(large)], "<i8").tobytes() + small + _compress(planes.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -45,9 +50,23 @@ def unpack(data: bytes) -> np.ndarray:
     return numbers
 
 
+def pack_text(numbers: np.ndarray) -> bytes:
+    """Compress word numbers that were given from 1 in the order of the text; first occurrences need none."""
+    before = np.maximum.accumulate(np.concatenate([[0], numbers]))[:-1]
+    return pack(np.where(numbers > before, 0, numbers.astype(np.int64) + 1))
+
+
+def unpack_text(data: bytes) -> np.ndarray:
+    numbers = unpack(data)
+    first = numbers == 0
+    numbers -= 1
+    numbers[first] = np.arange(1, np.count_nonzero(first) + 1)
+    return numbers
+
+
 def pack_keys(keys: list[bytes]) -> bytes:
     joined = b" ".join(keys)
-    return len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
+    return len(joined).to_bytes(8, "little") + _compress(joined)
 
 
 def unpack_keys(data: bytes) -> list[str]:
@@ -72,7 +91,8 @@ class _Numbers(dict):
 
 
 def number_words(
-    docs: DataFrame, split: Callable[[str], list[bytes]], separator: bytes | None = None, block_bytes: int = 32 << 20
+    docs: DataFrame, split: Callable[[str], list[bytes]], separator: bytes | None = None, counted: bool = False,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Store ``docs`` (doc_id, text, kind) as blocks of word numbers from 1; ``separator`` is 0.
 
@@ -81,7 +101,8 @@ def number_words(
     kind, the key is the word. A null text has no words.
 
     Rows hold a block's text (doc_ids, sizes in words, numbers, and the bucket of each key), or the
-    keys in one of its buckets (``unpack_keys``) and how often the block has each.
+    keys in one of its buckets (``unpack_keys``) and, if ``counted``, how often
+    the block has each.
     """
     buckets = bucket_count(docs)
     schema = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, placed binary, keys binary, counts array<long>"
@@ -98,11 +119,11 @@ def number_words(
         texts.clear()
         counts, keys = np.bincount(numbers, minlength=len(keys))[1:], keys[1:]
         placed = np.fromiter((zlib.crc32(k) % buckets for k in keys), np.int64, len(keys))
-        found = [(block, TEXT, doc_ids, sizes, pack(numbers), pack(placed), None, None)]
+        found = [(block, TEXT, doc_ids, sizes, pack_text(numbers), pack(placed), None, None)]
         order = np.argsort(placed, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(placed[order])) + 1):
             if len(own):
-                found.append((block, int(placed[own[0]]), None, None, None, None, pack_keys(keys[own].tolist()), counts[own]))
+                found.append((block, int(placed[own[0]]), None, None, None, None, pack_keys(keys[own].tolist()), counts[own] if counted else None))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,7 @@ def encode_words(docs: DataFrame, tokenizer: str) -> DataFrame:
         sizes = word_blocks.by_key(text["placed"], [(b, s) for b, s, _ in found]).astype(np.int64)
         starts = word_blocks.by_key(text["placed"], _starts([(b, s) for b, s, _ in found]))
         ids = np.concatenate([i for *_, i in found] or [np.zeros(0, "<u4")]).astype(np.int32)
-        numbers = word_blocks.unpack(text["numbers"])
+        numbers = word_blocks.unpack_text(text["numbers"])
         ends = np.cumsum([0, *text["doc_sizes"]])
         first = 0
         while first < len(ends) - 1:

@@ -42,9 +42,14 @@ def test_packed_numbers_return():
         assert word_blocks.unpack(word_blocks.pack(np.array(numbers, np.int64))).tolist() == numbers
 
 
+def test_packed_texts_return():
+    for numbers in ([], [1], [1, 2, 0, 0, 2, 3, 1, 4], [0, 1, 0], [*range(1, 70_000), 69_999, 0, 5]):
+        assert word_blocks.unpack_text(word_blocks.pack_text(np.array(numbers, np.uint32))).tolist() == numbers
+
+
 def test_blocks_hold_every_word_once(spark):
     docs = spark.createDataFrame([(i, "a b a c" if i % 2 else "b", None) for i in range(50)], "doc_id long, text string, kind string").coalesce(1)
-    blocks = word_blocks.number_words(docs, lambda text: text.encode().split(), block_bytes=1_000)
+    blocks = word_blocks.number_words(docs, lambda text: text.encode().split(), counted=True, block_bytes=1_000)
     keys = word_blocks.key_rows(blocks, "keys", "counts").collect()
     assert blocks.where("bucket = -1").count() > 2
     assert len(keys) == len({(r.block, k) for r in keys for k in word_blocks.unpack_keys(r["keys"])})
