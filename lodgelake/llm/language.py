@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelake.llm.tables import broadcast_ids, store
 from lodgelake.llm.textarrays import blocks
 
 DIMENSIONS = 4096
@@ -112,19 +113,21 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, cent
                 lang, beginning = (batch[c][first : first + len(counts)] for c in ("lang", "beginning"))
                 yield pa.RecordBatch.from_arrays([lang, beginning, pa.array(packed, pa.binary())], names=["lang", "beginning", "counts"])
 
-    one_each = known.join(drawn.select("lang", "draw"), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
+    drawn = broadcast_ids(store(drawn.select("lang", "draw"), "drawn-texts"))
+    one_each = known.join(drawn, ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
     sample = one_each.select("lang", "text", F.substring(F.col("text").cast("binary"), 1, int(LENGTHS[-1])).alias("beginning"))
     rows = sample.mapInArrow(counted, "lang string, beginning binary, counts binary").toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.float32)
+    counts = np.zeros((len(langs), DIMENSIONS), np.uint16)
+    for row, packed in zip(counts, rows["counts"]):
+        row[:] = np.frombuffer(packed.as_py(), np.uint16)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(len(LENGTHS)))
-    vectors = model.vectors(counts)
     for lang in sorted(set(langs)):
-        own = cluster(vectors[langs == lang], centroids)
+        own = cluster(model.vectors(counts[langs == lang].astype(np.float32)), centroids)
         model.centroids = np.vstack([model.centroids, own])
         model.languages += [lang] * len(own)
-    if len(vectors):
+    if len(counts):
         model.min_cosines = lowest_cosines(model, rows["beginning"].to_pylist())
     return model
 

@@ -25,10 +25,10 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def broadcast_ids(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """Mark a stored one-column table of ids for broadcast if it has at most ``most`` rows.
+    """Mark a stored table of ids or hashes for broadcast if it has at most ``most`` rows.
 
-    That is some 30 MB a task's host must hold, which is worth not shuffling whole texts. A larger
-    table is joined by key.
+    That is some 200 MB, about 100 bytes a row, that each host and the driver must hold, which is
+    worth not shuffling whole texts. A larger table is joined by key.
     """
     return F.broadcast(ids) if ids.count() <= most else ids
 
