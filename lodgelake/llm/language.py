@@ -144,7 +144,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
         raise ValueError(f"columns of these names are added: {', '.join(sorted(clash))}")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    wanted = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text"),
+    text_kept = "text" in keep and dict(docs.dtypes)["text"] == "string"  # then tasks get it only once
+    wanted = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
+                         *([] if text_kept else [F.col("text").cast("string").alias("text")]),
                          F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     kind = wanted.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")).schema
 
@@ -152,14 +154,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
         model = shared.value
         for batch in batches:
             best, place = np.zeros(len(batch)), np.full(len(batch), -1)
+            texts = batch["row"].field("text") if text_kept else batch["text"]
             if model.languages:
-                for first, counts in ngram_counts(batch["text"]):
+                for first, counts in ngram_counts(texts):
                     cosines = model.vectors(counts) @ model.centroids.T
                     place[first : first + len(counts)] = cosines.argmax(axis=1)
                     best[first : first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
             place[~batch["has_letter"].to_numpy(zero_copy_only=False)] = -1
             best[place < 0] = 0
-            least = model.accepted_from(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+            least = model.accepted_from(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([
                 batch["row"], pa.array([model.languages[i] if i >= 0 else "und" for i in place], pa.string()),
                 pa.array(best), pa.array((place < 0) | (best < least))], names=["row", "lang_pred", "score", "rejected"])
