@@ -142,33 +142,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
     """
     if clash := {"lang_pred", "score", "rejected"} & set(keep):
         raise ValueError(f"columns of these names are added: {', '.join(sorted(clash))}")
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    text_kept = "text" in keep and dict(docs.dtypes)["text"] == "string"  # then tasks get it only once
-    wanted = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
-                         *([] if text_kept else [F.col("text").cast("string").alias("text")]),
-                         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    kind = wanted.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")).schema
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    # Tasks send only the text to Python; Spark keeps the other columns and can spill them.
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def identify(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = shared.value
-        for batch in batches:
-            best, place = np.zeros(len(batch)), np.full(len(batch), -1)
-            texts = batch["row"].field("text") if text_kept else batch["text"]
+        for texts, has_letter in batches:
+            best, place = np.zeros(len(texts)), np.full(len(texts), -1)
             if model.languages:
                 for first, counts in ngram_counts(texts):
                     cosines = model.vectors(counts) @ model.centroids.T
                     place[first : first + len(counts)] = cosines.argmax(axis=1)
                     best[first : first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
-            place[~batch["has_letter"].to_numpy(zero_copy_only=False)] = -1
+            place[~has_letter.to_numpy(zero_copy_only=False)] = -1
             best[place < 0] = 0
             least = model.accepted_from(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([
-                batch["row"], pa.array([model.languages[i] if i >= 0 else "und" for i in place], pa.string()),
-                pa.array(best), pa.array((place < 0) | (best < least))], names=["row", "lang_pred", "score", "rejected"])
-
-    found = wanted.mapInArrow(identify, kind)
-    return found.select("row.*", "lang_pred", "score", "rejected")
+            yield pa.StructArray.from_arrays([
+                pa.array([model.languages[i] if i >= 0 else "und" for i in place], pa.string()),
+                pa.array(best), pa.array((place < 0) | (best < least))], names=["lang_pred", "score", "rejected"])
+
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    # Marked as not repeatable, so that a filter on the result doesn't evaluate it a second time.
+    found = identify.asNondeterministic()(F.col("text").cast("string"), has_letter)
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), found.alias("found")).select("row.*", "found.*")
 
 
 def held_out(doc_id: Column) -> Column:
