@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "superhost_premium": reports.superhost_premium,
     "listing_review_velocity": reports.listing_review_velocity,
     "guest_recommendations": reports.guest_recommendations,
+    "same_flats": reports.same_flats,
     "listing_history": trends.listing_history,
     "reviews_with_price_at_time": trends.reviews_with_price_at_time,
     "neighbourhood_price_index": trends.neighbourhood_price_index,

@@ -134,7 +134,7 @@ def _prepare(df: DataFrame, key: str, columns: Sequence[str], label: str, keep:
     narrow = [label, "features"]
     tr = prep.transform(train).select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
     te = prep.transform(test).select(*keep, "features")
-    return tr, te, prep
+    return tr, te, prep, flagged
 
 
 def select_best_model(candidates, train: DataFrame, test: DataFrame, label: str):
@@ -155,7 +155,7 @@ def select_best_model(candidates, train: DataFrame, test: DataFrame, label: str)
 def price_model_selection(silver: DataFrame, key: str = "review_id", seed: int = SEED) -> ModelRun:
     """Train the three price candidates, keep the best on the hold-out, score the hold-out."""
     keep = ["listing_id", "room_type", "price"]
-    train, test, prep = _prepare(silver, key, PRICE_FEATURES, "price", keep, seed)
+    train, test, prep, stored = _prepare(silver, key, PRICE_FEATURES, "price", keep, seed)
     candidates = [("linear", price_linear()), ("tree", price_tree(seed=seed)), ("forest", price_forest(seed=seed))]
     name, model, board = select_best_model(candidates, train, test, "price")
     mean = train.agg(F.avg("price")).first()[0]
@@ -163,8 +163,7 @@ def price_model_selection(silver: DataFrame, key: str = "review_id", seed: int =
     preds = model.transform(test).select(*keep, "prediction")
     metrics = {"leaderboard": board, "best": name, "baseline_rmse": baseline}
     if key == "listing_id":
-        split = silver.select("listing_id").distinct().withColumn("_h", holdout_flag("listing_id", seed))
-        counts = class_counts(split.withColumn("_h", F.col("_h").cast("int")), "_h")
+        counts = class_counts(stored.select("listing_id", F.col("_holdout").cast("int")).distinct(), "_holdout")
         metrics["train_listings"], metrics["holdout_listings"] = counts.get(0, 0), counts.get(1, 0)
         log.info("price model listing split: %s training and %s hold-out listings",
                  metrics["train_listings"], metrics["holdout_listings"])
@@ -183,7 +182,7 @@ def booking_probability(silver: DataFrame, key: str = "review_id", seed: int = S
     """Logistic booking model: hold-out class predictions and the booking probability."""
     labelled = silver.withColumn("reserved", label_reserved("reviews_per_month"))
     keep = [id_col, "room_type", "price", "reserved"]
-    train, test, _ = _prepare(labelled, key, BOOKING_FEATURES, "reserved", keep, seed)
+    train, test, *_ = _prepare(labelled, key, BOOKING_FEATURES, "reserved", keep, seed)
     counts = class_counts(train, "reserved")
     log.info("booking classes in training rows: %s", counts)
     if len(counts) < 2:
@@ -202,7 +201,7 @@ def booking_probability(silver: DataFrame, key: str = "review_id", seed: int = S
 def rating_predictions(silver: DataFrame, key: str = "review_id", seed: int = SEED) -> ModelRun:
     """Rating tree: hold-out predictions of the listing rating."""
     keep = ["listing_id", "room_type", "review_scores_rating"]
-    train, test, _ = _prepare(silver, key, RATING_FEATURES, "review_scores_rating", keep, seed)
+    train, test, *_ = _prepare(silver, key, RATING_FEATURES, "review_scores_rating", keep, seed)
     model = rating_model(seed=seed).fit(train)
     preds = model.transform(test).select(*keep, "prediction")
     score = rmse(preds, "review_scores_rating")
@@ -272,10 +271,12 @@ def sentiment_holdout(silver: DataFrame, above: float = 8.0, key: str = "review_
     )
 
 
-def price_linear_coefficients(silver: DataFrame) -> tuple[list[tuple[str, float]], float]:
-    """Least-squares price fit over every silver row.  Returns ([(term, coefficient)], rmse)."""
-    prep = feature_pipeline(silver, PRICE_FEATURES)
-    data = prep.transform(silver).select("price", "features")
+def price_linear_coefficients(silver: DataFrame) -> list[tuple[str, float]]:
+    """(term, coefficient) of the least-squares price fit over every silver row.
+
+    The columns it reads are stored once, so the join behind ``silver`` runs once."""
+    shared_root(silver.sparkSession)
+    rows = silver.select("price", "room_type", *PRICE_FEATURES[1:]).checkpoint()
+    data = feature_pipeline(rows, PRICE_FEATURES).transform(rows).select("price", "features")
     model = price_linear().fit(data)
-    terms = list(zip(PRICE_FEATURES, [float(x) for x in model.coefficients])) + [("intercept", float(model.intercept))]
-    return terms, float(model.summary.rootMeanSquaredError)
+    return [*zip(PRICE_FEATURES, [float(x) for x in model.coefficients]), ("intercept", float(model.intercept))]

@@ -109,12 +109,14 @@ def redelivered_files_report(reviews: DataFrame) -> DataFrame:
 
     Each review id is reduced to its signature, the sorted set of files carrying it.
     Ids are then counted per distinct signature, and file pairs are generated from the
-    few distinct signatures only, never per review id.
+    few distinct signatures only, never per review id.  Ids that only one file carries, nearly
+    all of them, are left out before any set is built.
     """
     per_file = reviews.select("id", "source_file", "arrived_at").distinct()
+    repeated = reviews.groupBy("id").agg(F.min("source_file").alias("a"), F.max("source_file").alias("b")).where("a != b").select("id")
     file_ids = per_file.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_ids"))
     sig = (
-        per_file.groupBy("id")
+        reviews.select("id", "source_file", "arrived_at").join(repeated, "id", "left_semi").groupBy("id")
         .agg(F.array_sort(F.collect_set(F.struct("arrived_at", "source_file"))).alias("files"))
         .where(F.size("files") > 1)
         .groupBy("files").agg(F.count(F.lit(1)).alias("ids"))

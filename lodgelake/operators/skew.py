@@ -5,7 +5,8 @@ A listing can hold a large share of all reviews.  Before joining review-scale ro
 candidates, each counted exactly through a broadcast join).  Rows of a hot key are
 spread over several salt buckets by a hash of a per-row column; the few rows on the other
 side for that key are repeated once per bucket.  Keys that are not hot keep bucket 0, so
-the rest of the join is an ordinary equi-join.
+the rest of the join is an ordinary equi-join.  Rows without a key match nothing and are spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     h = F.broadcast(hot)
     b = big.join(h, big[big_key] == h["_hk"], "left")
     spread_hash = F.xxhash64(*[b[c] for c in spread])
-    b = b.withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+    b = b.withColumn("_salt", F.when(b[big_key].isNull(), F.pmod(spread_hash, F.lit(1 << 20)).cast("int")).when(F.col("_buckets").isNull(), F.lit(0))
                      .otherwise(F.pmod(spread_hash, F.col("_buckets")).cast("int"))).drop("_hk", "_buckets")
     s = small.join(h, small[small_key] == h["_hk"], "left")
     s = s.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))

@@ -113,7 +113,7 @@ def booking_model_on_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of the least-squares price fit over all silver rows."""
-    terms, _ = models.price_linear_coefficients(silver_frame(spark, data_dir))
+    terms = models.price_linear_coefficients(silver_frame(spark, data_dir))
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 

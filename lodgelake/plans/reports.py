@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelake.config import work_path
-from lodgelake.operators import cleaning, marts, recommend
+from lodgelake.operators import cleaning, linkage, marts, recommend
 from lodgelake.sources.files import read_table
 
 
@@ -119,3 +119,8 @@ def guest_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     recommend.recommend_unseen_listings(stays, k).write.parquet(path)
     recommend.found_share(spark.read.parquet(path))
     return spark.read.parquet(path)
+
+
+def same_flats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listing ids that show the same flat."""
+    return linkage.same_flats(cleaning.latest_listing_per_id(read_table(spark, data_dir, "listings")))

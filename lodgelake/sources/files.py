@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
+def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
              na_values: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with a header line and quoted, possibly multi-line fields.
 

@@ -81,7 +81,7 @@ def test_sentiment_holdout_row(silver):
 
 
 def test_linear_coefficients_minimise_squared_error(silver):
-    terms, _ = models.price_linear_coefficients(silver)
+    terms = models.price_linear_coefficients(silver)
     assert [t for t, _ in terms] == models.PRICE_FEATURES + ["intercept"]
     prep = models.feature_pipeline(silver, models.PRICE_FEATURES)
     pdf = prep.transform(silver).select("price", *models.PRICE_FEATURES).toPandas()

@@ -48,6 +48,23 @@ def test_dedup_stream_keeps_first_landed_copy(spark, tmp_dir):
     assert got == [(10, "reviews_5.csv"), (12, "reviews_5_resent.csv")]
 
 
+def test_first_copies_do_not_depend_on_which_files_share_a_batch(spark, tmp_dir):
+    feed = f"{tmp_dir}/feed"
+    now = time.time() - 100
+    for i in range(6):  # every file repeats ids of earlier ones with a comment of its own
+        write_feed(feed, f"reviews_{9 - i}.csv", [(1, n, "2024-01-01", 5, "a", f"file {i}\nline") for n in range(i, 2 * i + 2)] + [(1, None, None, 5, "a", "no id")], now + i)
+    found = []
+    for files in (1, 4, 50):
+        out, ck = f"{tmp_dir}/out{files}", f"{tmp_dir}/ck{files}"
+        streams.stream_reviews_deduplicated(spark, feed, out, ck, files_per_trigger=files, timeout=300)
+        found.append(sorted(map(str, streams.deduplicated_reviews_table(spark, out).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 13
+    write_feed(feed, "reviews_a.csv", [(1, 3, "2024-01-01", 5, "a", "again"), (1, 99, "2024-01-01", 5, "a", "new")], now + 9)
+    streams.stream_reviews_deduplicated(spark, feed, out, ck, timeout=300)
+    rows = streams.deduplicated_reviews_table(spark, out).collect()
+    assert len(rows) == 14 and {r["id"]: r["comments"] for r in rows if r["id"] in (3, 99)} == {3: "file 1\nline", 99: "new"}
+
+
 def test_monthly_counts_take_late_rows(spark, tmp_dir):
     feed, out, ck = f"{tmp_dir}/feed", f"{tmp_dir}/monthly", f"{tmp_dir}/ck"
     now = time.time() - 100
