@@ -117,14 +117,15 @@ def _rank_texts(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """(block, ranks): the texts of each block as word ranks, 0 for rare words and ends of pieces."""
 
     def rewrite(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
-        buckets = word_blocks.unpack(rows[0]["placed"])
-        ranks = np.zeros(len(buckets) + 1, np.int64)
-        first = np.searchsorted(np.sort(buckets), [r["bucket"] for r in rows[1:]])
+        table = table.sort_by("bucket")
+        text, found = table.slice(0, 1).to_pylist()[0], table.slice(1)
+        buckets = word_blocks.unpack(text["placed"])
+        ranks = np.zeros(len(buckets) + 1, np.uint32)
+        first = np.searchsorted(np.sort(buckets), found["bucket"].to_numpy())
         order = np.argsort(buckets, kind="stable")
-        for begin, row in zip(first, rows[1:]):
-            ranks[order[begin + np.array(row["found"], np.int64)] + 1] = row["ids"]
-        return pa.table({"block": table["block"][:1], "ranks": [word_blocks.pack(ranks[word_blocks.unpack_text(rows[0]["numbers"])])]})
+        for begin, places, ids in zip(first, found["found"], found["ids"]):
+            ranks[order[begin + places.values.to_numpy()] + 1] = ids.values.to_numpy()
+        return pa.table({"block": table["block"][:1], "ranks": [word_blocks.pack(ranks[word_blocks.unpack_text(text["numbers"])])]})
 
     found = _ids_of_entries(word_blocks.key_rows(blocks, "keys"), words)
     texts = word_blocks.text_rows(blocks, "numbers", "placed")
@@ -148,19 +149,17 @@ def _longer_pairs(texts: DataFrame, found: list[DataFrame], buckets: int) -> Dat
     longest = len(found)
 
     def count(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        words = next(word_blocks.unpack(r["ranks"]).astype(np.int64) for r in rows if r["ranks"])
+        words = word_blocks.unpack(pc.drop_null(table["ranks"])[0].as_py()).astype(np.int64)
         phrases = words
         for length in range(1, longest + 1):
-            own = [r for r in rows if r["length"] == length]
-            keys = np.concatenate([np.array(r["found"], np.int64) for r in own] or [np.zeros(0, np.int64)])
-            ids = np.concatenate([np.array(r["ids"], np.int64) for r in own] or [np.zeros(0, np.int64)])
+            own = table.filter(pc.equal(table["length"], length))
+            keys, ids = (pc.list_flatten(own[c]).to_numpy() for c in ("found", "ids"))
             order = np.argsort(keys)
             keys, ids = np.append(keys[order], -1), np.append(ids[order], 0)
             here = phrases[: len(words) - length] << 32 | words[length:]
             at = np.searchsorted(keys[:-1], here)
             phrases = np.where(keys[at] == here, ids[at], 0)
-        return pa.Table.from_batches(_dealt(rows[0]["block"], phrases[:-1], words[longest + 1 :], buckets))
+        return pa.Table.from_batches(_dealt(table["block"][0].as_py(), phrases[:-1], words[longest + 1 :], buckets))
 
     all_rows = texts.withColumn("length", F.lit(0))
     for length, ids in enumerate(found, 1):
@@ -180,8 +179,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[D
     """
     lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
     rows = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), lang.alias("kind"))
-    blocks = word_blocks.number_words(rows, _split, _END, counted=True)
     buckets = word_blocks.bucket_count(rows)
+    blocks = word_blocks.number_words(rows, _split, _END, counted=True, buckets=buckets)
     counted = store(_totals(word_blocks.key_rows(blocks, "keys", "counts"), "string", 1), "words")
     lang, word = (F.substring_index("key", "\t", n) for n in (1, -1))
     sizes = counted.groupBy(lang.alias("lang")).agg(F.sum("count").alias("n")).withColumn("lang", F.url_decode("lang"))

@@ -28,6 +28,7 @@ TEXT = -1
 
 _LARGE = 65535
 _LEVEL = 9
+_BUCKET_BYTES = 8 << 20
 
 
 def _compress(data: bytes) -> bytes:
@@ -74,8 +75,9 @@ def unpack_keys(data: bytes) -> list[str]:
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Buckets in proportion to the input, so that one bucket's keys stay as many at any size."""
-    return max(64, df.rdd.getNumPartitions() // 4)
+    """Buckets in proportion to the bytes of ``text``, so that one bucket's keys stay as many at any size."""
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(64, size // _BUCKET_BYTES)
 
 
 class _Numbers(dict):
@@ -92,19 +94,19 @@ class _Numbers(dict):
 
 def number_words(
     docs: DataFrame, split: Callable[[str], list[bytes]], separator: bytes | None = None, counted: bool = False,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 16 << 20, buckets: int | None = None,
 ) -> DataFrame:
     """Store ``docs`` (doc_id, text, kind) as blocks of word numbers from 1; ``separator`` is 0.
 
     ``split`` gives the words of a text, free of spaces. Equal words of documents of different
     ``kind``, which may hold no space, are different keys: the kind, a tab and the word. Without a
-    kind, the key is the word. A null text has no words.
+    kind, the key is the word. A null text has no words. ``buckets`` defaults to ``bucket_count``.
 
     Rows hold a block's text (doc_ids, sizes in words, numbers, and the bucket of each key), or the
     keys in one of its buckets (``unpack_keys``) and, if ``counted``, how often
     the block has each.
     """
-    buckets = bucket_count(docs)
+    buckets = buckets or bucket_count(docs)
     schema = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, placed binary, keys binary, counts array<long>"
     names = [c.split()[0] for c in schema.split(", ")]
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]

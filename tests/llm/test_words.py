@@ -56,6 +56,12 @@ def test_blocks_hold_every_word_once(spark):
     assert sum(sum(r.counts) for r in keys) == 25 * 5
 
 
+def test_buckets_follow_the_text_not_the_files(spark):
+    docs = spark.range(0, 1_000, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    assert word_blocks.bucket_count(docs) == 10**9 >> 23
+    assert word_blocks.bucket_count(docs.limit(0)) == 64
+
+
 def plain_collocations(rows, least=10, top=2000):
     """Every rule of the phrase search, word by word over all rows."""
     counts, sizes = {}, Counter()
