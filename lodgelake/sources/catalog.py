@@ -42,8 +42,9 @@ def table_sink(df: DataFrame, name: str, path: str | None = None, partition_by=N
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view by name."""
-    return spark.table(_check_name(name))
+    """Read a catalog table or view by name, never a temporary view of the session with the same name."""
+    place = "" if "." in _check_name(name) else f"{spark.catalog.currentDatabase()}."
+    return spark.table(place + name)
 
 
 def point_view(spark: SparkSession, name: str, path: str) -> None:

@@ -147,3 +147,10 @@ def test_jdbc_read_shares_rows_out_over_connections():
     assert scan["props"]["password"] == "made-up-secret" and "made-up-secret" not in repr(db)
     db.read(spark, "listings")
     assert spark.read.calls[-1]["predicates"] is None
+
+
+def test_saved_tables_are_read_past_temporary_views(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView("hidden_demo")
+    catalog.table_sink(spark.range(5), "hidden_demo", path=str(tmp_path / "hidden"))
+    assert catalog.table_scan(spark, "hidden_demo").count() == 5
+    spark.catalog.dropTempView("hidden_demo")
