@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.parsing import month_start, review_day
@@ -11,6 +17,10 @@ from lodgelake.operators.quality import utc_date
 
 EARTH_RADIUS_M = 6_371_000
 
+# What makes listings one offer when they are compared.
+_OFFER = ["room_type", "accommodates", "latitude", "longitude", "price"]
+_PAIRS_AT_ONCE = 1 << 20
+
 
 def demand_forecast(grain: DataFrame, reviews: DataFrame) -> DataFrame:
     """Expected reviews per neighbourhood for the 12 months from the month of the last arrival.
@@ -42,41 +52,53 @@ def demand_forecast(grain: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _metres(a: str, b: str) -> Column:
-    """Distance along the surface between the positions of two joined rows."""
-    lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
-    across = F.radians(F.col(f"{b}.longitude") - F.col(f"{a}.longitude"))
-    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(across / 2), 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+def _nearby_medians(metres: float) -> Callable[[pa.Table], pa.Table]:
+    """Number and median price of the other listings around each offer whose home is the group's cube."""
+    reach = (2 * EARTH_RADIUS_M * np.sin(min(metres / (2 * EARTH_RADIUS_M), np.pi / 2))) ** 2  # squared, straight through the ground
+
+    def medians(table: pa.Table) -> pa.Table:
+        table = table.sort_by("price")
+        places = np.stack([table[c].to_numpy() for c in "xyz"])
+        prices, listings = table["price"].to_numpy(), table["n"].to_numpy()
+        home = np.flatnonzero(table["home"].to_numpy())
+        totals, middles = np.zeros(len(home), np.int64), np.zeros(len(home))
+        step = max(1, _PAIRS_AT_ONCE // len(prices))
+        for first in range(0, len(home), step):
+            own = home[first : first + step]
+            apart = sum((axis[own, None] - axis) ** 2 for axis in places)
+            near = np.where(apart <= reach, listings, 0)
+            near[np.arange(len(own)), own] -= 1  # a listing isn't comparable to itself
+            upto = near.cumsum(axis=1)
+            total = upto[:, -1]
+            low, high = (np.minimum((upto <= at[:, None]).sum(axis=1), len(prices) - 1) for at in ((total - 1) // 2, total // 2))
+            totals[first : first + step], middles[first : first + step] = total, (prices[low] + prices[high]) / 2
+        found = table.select(_OFFER).take(pa.array(home))
+        return found.append_column("comparables", pa.array(totals)).append_column("median_price", pa.array(middles, mask=totals == 0))
+
+    return medians
 
 
 def comparable_listing_prices(grain: DataFrame, metres: float = 500) -> DataFrame:
     """Each priced listing against the median price of listings of its room type and size nearby.
 
     Listings that agree in position, type, size and price form one offer with a count, so a
-    building full of equal flats is compared once.  Space is cut into cubes: an offer lives in one
-    cube and looks into the few that its radius touches, which finds every pair exactly once.
+    building full of equal flats is compared once.  Space is cut into cubes: an offer has its home in
+    one cube and is also sent to the few others that its radius touches, so each cube holds all that
+    its own offers are compared with.  Pairs are only ever made inside a task, some at a time.
     """
-    key = ["room_type", "accommodates", "latitude", "longitude", "price"]
-    priced = grain.where("price > 0").select("id", *key)
+    priced = grain.where("price > 0").select("id", *_OFFER)
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     reach = metres * 1.001 + 0.01  # a little more than the radius, against rounding
     side = 2 * reach
-    offers = priced.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumns(
-        {c: EARTH_RADIUS_M * v for c, v in axes.items()})
-    living = offers.withColumns({f"c{c}": F.floor(F.col(c) / side) for c in axes})
-    looking = offers
+    sent = priced.groupBy(*_OFFER).agg(F.count(F.lit(1)).alias("n")).withColumns({c: EARTH_RADIUS_M * v for c, v in axes.items()})
     for c in axes:
         touched = F.sequence(F.floor((F.col(c) - reach) / side), F.floor((F.col(c) + reach) / side))
-        looking = looking.withColumn(f"c{c}", F.explode(touched))
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ["room_type", "accommodates", "cx", "cy", "cz"]]
-    itself = (F.col("a.latitude") == F.col("b.latitude")) & (F.col("a.longitude") == F.col("b.longitude")) & (F.col("a.price") == F.col("b.price"))
-    near = looking.alias("a").join(living.alias("b"), same).where(_metres("a", "b") <= metres)
-    others = near.select(*[F.col(f"a.{c}").alias(c) for c in key], F.col("b.price").alias("other"),
-                         (F.col("b.n") - F.when(itself, 1).otherwise(0)).alias("n"))
-    medians = others.groupBy(*key).agg(F.sum("n").alias("comparables"), F.percentile("other", 0.5, F.col("n")).alias("median_price"))
-    return priced.join(medians, key).select(
+        sent = sent.withColumn(f"c{c}", F.explode(touched))
+    home = reduce(and_, (F.col(f"c{c}") == F.floor(F.col(c) / side) for c in axes))
+    types = "room_type string, accommodates int, latitude double, longitude double, price double, comparables long, median_price double"
+    medians = sent.withColumn("home", home).groupBy("room_type", "accommodates", "cx", "cy", "cz").applyInArrow(_nearby_medians(metres), types)
+    return priced.join(medians, _OFFER).select(
         "id", "price", "comparables", "median_price", (F.col("price") - F.col("median_price")).alias("difference"))
 
 

@@ -97,6 +97,12 @@ def test_comparables_leave_out_the_listing_itself_but_not_its_equals(spark):
         (1, 50.0, 2, 65.0, -15.0), (2, 50.0, 2, 65.0, -15.0), (3, 80.0, 2, 50.0, 30.0), (4, 70.0, 0, None, None), (5, 10.0, 0, None, None)]
 
 
+def test_comparing_listings_joins_no_pairs(spark):
+    found = planning.comparable_listing_prices(spark.createDataFrame([], GRAIN))
+    # The one join gives each listing the figures of its offer.
+    assert found._jdf.queryExecution().analyzed().toString().count("Join ") == 1
+
+
 def test_a_review_dated_in_the_future_does_not_move_the_velocity_window(spark):
     grain = spark.createDataFrame([(1, "Old Town", "Private room")], "id long, neighbourhood_cleansed string, room_type string")
     reviews = spark.createDataFrame(
