@@ -78,13 +78,15 @@ def test_monthly_counts_take_late_rows(spark, tmp_dir):
     assert again == got
 
 
-def test_quarantine_stream_splits_every_row_once(spark, tmp_dir):
+def test_quarantine_stream_splits_every_row_once(spark, tmp_dir, capsys):
     feed, good, bad, ck = f"{tmp_dir}/feed", f"{tmp_dir}/good", f"{tmp_dir}/bad", f"{tmp_dir}/ck"
     now = time.time() - 100
     write_feed(feed, "reviews_0.csv", [(1, 1, "2024-05-03", 5, "a", "x"), (None, 2, "2024-05-03", 5, "a", "x"),
                                         (9, 3, "2024-05-03", 5, "a", "x"), (1, 4, "2024-02-30", 5, "a", "x")], now)
     listings = spark.createDataFrame([(1,)], "id bigint")
-    streams.stream_quarantine_bad_reviews(spark, feed, listings, good, bad, ck, day="2026-06-01", timeout=300)
+    passed, _ = streams.stream_quarantine_bad_reviews(spark, feed, listings, good, bad, ck, day="2026-06-01", timeout=300)
+    passed.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out  # listing ids stay out of the driver
     reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(bad).collect())
     assert reasons == [(2, "missing_listing"), (3, "unknown_listing"), (4, "bad_date")]
     assert [r["id"] for r in spark.read.parquet(good).collect()] == [1]
