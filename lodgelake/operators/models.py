@@ -18,13 +18,16 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from lodgelake.config import shared_root
 from lodgelake.functions.labels import holdout_flag, label_reserved, label_sentiment
-from lodgelake.operators.text import VOCABULARY_SIZE, stop_words
+from lodgelake.operators.text import VOCABULARY_SIZE, stop_words, term_class_counts, vocabulary
 
 log = logging.getLogger("lodgelake.models")
 
@@ -220,6 +223,27 @@ def sentiment_pipeline(languages: Sequence[str] = ("english",), vocab: int = VOC
     ])
 
 
+def learn_sentiment_model(df: DataFrame, classes: dict[int, int], languages: Sequence[str] = ("english",),
+                          vocab: int = VOCABULARY_SIZE) -> PipelineModel:
+    """The model that :func:`sentiment_pipeline` fits, from one pass over the comments.
+
+    Naive Bayes only needs how often each term occurs in each class, and how many comments a class
+    has (``classes``). So it is fitted on two rows per class: one that holds all terms of the class,
+    and an empty one that weighs as much as the other comments.
+    """
+    shared_root(df.sparkSession)
+    counts = term_class_counts(df, languages=languages).withColumn("count", F.col("n0") + F.col("n1")).checkpoint()
+    terms = vocabulary(counts, vocab).select(F.array("term").alias("_filtered"), F.col("n0").cast("double"), F.col("n1").cast("double"))
+    tokenizer, remover, vectorizer, bayes = sentiment_pipeline(languages, vocab).getStages()
+    vectors = vectorizer.fit(terms)
+    total = Summarizer.metrics("sum")
+    sums = vectors.transform(terms).select(*(total.summary(F.col("features"), F.col(n)).getField("sum") for n in ("n0", "n1"))).first()
+    rows = [row for c, n in classes.items() for row in ((c, 1.0, sums[c]), (c, n - 1.0, Vectors.sparse(len(sums[c]), {})))]
+    schema = StructType().add("sentiment", IntegerType()).add("weight", DoubleType()).add("features", VectorUDT())
+    model = bayes.setWeightCol("weight").fit(df.sparkSession.createDataFrame(rows, schema))
+    return PipelineModel([tokenizer, remover, vectors, model])
+
+
 def _sentiment_frame(silver: DataFrame, above: float) -> DataFrame:
     """The columns the sentiment model reads, stored once so that fitting the vocabulary,
     fitting the model and scoring do not each recompute the join behind ``silver``."""
@@ -242,8 +266,8 @@ def sentiment_predictions(silver: DataFrame, above: float = 8.0,
     df = _sentiment_frame(silver, above)
     counts = class_counts(df, "sentiment")
     _require_two_classes(counts)
-    model = sentiment_pipeline(languages).fit(df)
-    preds = model.transform(df).select("listing_id", "comments", "sentiment", "prediction")
+    # Stored, so that measuring and publishing the predictions do not make them again.
+    preds = learn_sentiment_model(df, counts, languages).transform(df).select("listing_id", "comments", "sentiment", "prediction").checkpoint()
     acc = accuracy(preds, "sentiment")
     log.info("sentiment accuracy on training rows %.6f", acc)
     return ModelRun(preds, {"accuracy": acc, "class_counts": counts})
@@ -254,17 +278,17 @@ def sentiment_holdout(silver: DataFrame, above: float = 8.0, key: str = "review_
     """Accuracy of the sentiment model on held-out reviews, as a one-row frame."""
     df = _sentiment_frame(silver, above)
     train, test = train_test_split(df, key, seed)
-    _require_two_classes(class_counts(train, "sentiment"))
-    model = sentiment_pipeline(languages).fit(train)
+    counts = class_counts(train, "sentiment")
+    _require_two_classes(counts)
+    model = learn_sentiment_model(train, counts, languages)
     scored = model.transform(test).select("sentiment", "prediction")
     test_stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sum("sentiment").alias("pos"),
         F.sum((F.col("prediction") == F.col("sentiment").cast("double")).cast("int")).alias("hits"),
     )
-    tr = train.count()
     return test_stats.select(
-        F.lit(tr).cast("bigint").alias("train_rows"),
+        F.lit(sum(counts.values())).cast("bigint").alias("train_rows"),
         F.col("test_rows").cast("bigint"),
         (F.greatest(F.col("pos"), F.col("test_rows") - F.col("pos")) / F.col("test_rows")).alias("majority_share"),
         (F.col("hits") / F.col("test_rows")).alias("accuracy"),

@@ -74,6 +74,19 @@ def test_sentiment_laws_and_one_class_rejected(spark, silver):
         models.sentiment_predictions(one_class)
 
 
+def test_sentiment_learned_from_term_counts_equals_a_fit_on_all_comments(silver):
+    rows = silver.select("comments", models.label_sentiment("review_scores_rating").alias("sentiment"))
+    ours = models.learn_sentiment_model(rows, models.class_counts(rows, "sentiment"))
+    fitted = models.sentiment_pipeline().fit(rows)
+
+    def weights(model):
+        return dict(zip(model.stages[2].vocabulary, model.stages[3].theta.toArray().T.tolist()))
+
+    got, want = weights(ours), weights(fitted)
+    assert got.keys() == want.keys() and np.allclose([got[t] for t in want], list(want.values()), rtol=1e-12)
+    assert np.allclose(ours.stages[3].pi.toArray(), fitted.stages[3].pi.toArray(), rtol=1e-12)
+
+
 def test_sentiment_holdout_row(silver):
     row = models.sentiment_holdout(silver).first()
     assert row["train_rows"] + row["test_rows"] == silver.count()
