@@ -1,5 +1,7 @@
 """Listings that show the same flat; the small ones here are made up for the test."""
 
+import os
+
 from lodgelake.operators import cleaning, linkage
 
 COLUMNS = "id long, name string, description string, latitude double, longitude double, property_type string, accommodates long, bedrooms double, host_id long"
@@ -22,3 +24,17 @@ def test_a_flat_is_found_across_cell_borders_and_with_missing_values(spark, sf_m
 
 def test_empty_input(spark):
     assert linkage.same_flats(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_pairs_of_a_crowded_place_are_compared_but_not_stored(spark, sf_mid):
+    grain = cleaning.latest_listing_per_id(spark.read.parquet(f"{sf_mid}/listings.parquet")).select(*[c.split()[0] for c in COLUMNS.split(", ")])
+    crowd = [(-i, f"Room {i} of house {i + 7}", f"Door {i}. Floor {i % 9} of {i}.", 45.0 + i % 30 * 2e-5, 6.2, f"Kind {i % 11}", i % 6, float(i % 5), -i) for i in range(1, 701)]
+    again = [(row[0] - 1000, *row[1:]) for row in crowd[::100]]
+
+    def stored():
+        return sum(os.path.getsize(f"{folder}/{file}") for folder, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for file in files)
+
+    before = stored()
+    found = linkage.same_flats(grain.union(spark.createDataFrame(crowd + again, COLUMNS))).collect()
+    assert {(r["id"], r["other_id"]) for r in found} == {(row[0], row[0] + 1000) for row in again}
+    assert stored() - before < 1_000_000  # the flats; 250,000 pairs would take several times as much
