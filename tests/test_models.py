@@ -87,6 +87,15 @@ def test_sentiment_learned_from_term_counts_equals_a_fit_on_all_comments(silver)
     assert np.allclose(ours.stages[3].pi.toArray(), fitted.stages[3].pi.toArray(), rtol=1e-12)
 
 
+def test_batches_of_comments_get_the_predictions_of_the_fitted_model(spark, silver):
+    rows = silver.select("comments", models.label_sentiment("review_scores_rating").alias("sentiment"))
+    model = models.learn_sentiment_model(rows, models.class_counts(rows, "sentiment"))
+    few = rows.select("comments").union(spark.createDataFrame([("",), (" ",), ("unheard-of",), ("bad  BAD\tbad ",)], "comments string"))
+    got = models.predict_sentiment(model, few).groupBy("comments", "prediction").count()
+    want = model.transform(few).groupBy("comments", "prediction").count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_sentiment_holdout_row(silver):
     row = models.sentiment_holdout(silver).first()
     assert row["train_rows"] + row["test_rows"] == silver.count()
