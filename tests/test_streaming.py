@@ -3,6 +3,9 @@
 import os
 import time
 
+import pytest
+
+from lodgelake.config import lists_many_files
 from lodgelake.streaming import reviews as streams
 
 
@@ -134,3 +137,13 @@ def test_counts_do_not_depend_on_files_per_batch(spark, tmp_dir):
             [(r["listing_id"], r["reviews"]) for r in streams.review_counts_by_listing_table(spark, f"{out}/listings").collect()]))
     assert results[0] == results[1]
     assert results[0] == ([("2024-01-01", 5), ("2024-02-01", 1), ("2024-03-01", 1), ("2024-04-01", 1)], [(1, 5)])
+
+
+def test_jobs_over_many_files_list_them_in_few_tasks(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    during = lists_many_files(lambda session: session.conf.get(setting))(spark)
+    assert int(during) == 4 * spark.sparkContext.defaultParallelism < int(before)
+    with pytest.raises(ZeroDivisionError):
+        lists_many_files(lambda session: 1 / 0)(spark)
+    assert spark.conf.get(setting) == before
